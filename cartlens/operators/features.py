@@ -24,10 +24,12 @@ from pyspark.sql import functions as F
 from cartlens.functions.expressions import day_of_week, days_between, is_weekend, total_value
 from cartlens.operators.sequences import with_previous_timestamps
 from cartlens.operators.splitting import latest_timestamp, ts_literal
+from cartlens.operators.ordering import with_dense_free_rank
 from cartlens.schema import (
     FEATURE_TABLE_COLUMNS,
     PAIR_FEATURE_COLUMNS,
     PURCHASE_COLUMNS,
+    TRANSACTION_FEATURE_COLUMNS,
     USER_FEATURE_COLUMNS,
 )
 from cartlens.storage import freeze
@@ -39,30 +41,53 @@ def _since(anchor: dt.datetime, days: int) -> Column:
     return F.col("timestamp") >= ts_literal(anchor) - F.make_dt_interval(F.lit(days))
 
 
-def user_aggregates(rows: DataFrame, anchor: dt.datetime, horizons=TRAILING_DAYS) -> DataFrame:
-    """One row per user of ``rows``: totals, first and last purchase, and the
-    trailing counts and spend over each horizon before ``anchor`` (lower
-    bound included; 0 when the user has no such row)."""
+def pair_aggregates(rows: DataFrame, anchor: dt.datetime, horizons=TRAILING_DAYS) -> DataFrame:
+    """One row per (user_id, product_id) of ``rows``: row count, spend,
+    quantity sum, first purchase, the latest (timestamp, quantity), and the
+    trailing counts and spend over each horizon before ``anchor``.
+
+    This is the only pass over the purchase rows: its shuffle is keyed by the
+    pair and combined map-side, so even an account holding a large share of
+    all rows is spread over as many groups as it has products. User totals
+    are then summed from this much smaller table.
+    """
     tv = total_value()
     aggs = [
-        F.count(F.lit(1)).alias("total_transactions"),
-        F.sum(tv).alias("user_total_spend"),
-        F.avg(tv).alias("user_avg_order_value"),
-        F.count_distinct("product_id").alias("unique_products"),
-        F.avg("quantity").alias("user_avg_quantity"),
-        F.min("timestamp").alias("first_purchase"),
-        F.max("timestamp").alias("last_purchase"),
+        F.count(F.lit(1)).alias("n"),
+        F.sum(tv).alias("spend"),
+        F.sum("quantity").alias("qty"),
+        F.min("timestamp").alias("first_ts"),
+        F.max(F.struct("timestamp", "quantity")).alias("latest"),
+    ]
+    for h in horizons:
+        recent = _since(anchor, h)
+        aggs.append(F.count_if(recent).alias(f"n_{h}d"))
+        aggs.append(F.sum(F.when(recent, tv)).alias(f"spend_{h}d"))
+    return rows.groupBy("user_id", "product_id").agg(*aggs)
+
+
+def user_aggregates(pairs: DataFrame, horizons=TRAILING_DAYS) -> DataFrame:
+    """Per user totals from ``pair_aggregates`` output (trailing values are
+    0 when the user has no row in the horizon)."""
+    aggs = [
+        F.sum("n").alias("total_transactions"),
+        F.sum("spend").alias("user_total_spend"),
+        (F.sum("spend") / F.sum("n")).alias("user_avg_order_value"),
+        F.count(F.lit(1)).alias("unique_products"),
+        (F.sum("qty") / F.sum("n")).alias("user_avg_quantity"),
+        F.min("first_ts").alias("first_purchase"),
+        F.max(F.col("latest")["timestamp"]).alias("last_purchase"),
     ]
-    for n in horizons:
-        recent = _since(anchor, n)
-        aggs.append(F.count_if(recent).alias(f"purchases_last_{n}d"))
-        aggs.append(F.coalesce(F.sum(F.when(recent, tv)), F.lit(0.0)).alias(f"spend_last_{n}d"))
-    return rows.groupBy("user_id").agg(*aggs)
+    for h in horizons:
+        aggs.append(F.sum(f"n_{h}d").alias(f"purchases_last_{h}d"))
+        aggs.append(F.coalesce(F.sum(f"spend_{h}d"), F.lit(0.0)).alias(f"spend_last_{h}d"))
+    return pairs.groupBy("user_id").agg(*aggs)
 
 
-def user_feature_table(rows: DataFrame, anchor: dt.datetime) -> DataFrame:
-    """The twelve user features (all double) plus ``last_train_ts``."""
-    a = user_aggregates(rows, anchor)
+def user_feature_table(pairs: DataFrame, anchor: dt.datetime) -> DataFrame:
+    """The twelve user features (all double) plus ``last_train_ts``, from
+    ``pair_aggregates`` output anchored at ``anchor``."""
+    a = user_aggregates(pairs)
     lifetime = days_between("first_purchase", "last_purchase")
     n = F.col("total_transactions")
     feats = {
@@ -86,15 +111,18 @@ def user_feature_table(rows: DataFrame, anchor: dt.datetime) -> DataFrame:
     )
 
 
-def pair_feature_table(rows: DataFrame, anchor: dt.datetime) -> DataFrame:
-    """The five pair features per (user_id, product_id) seen in ``rows``."""
-    latest = F.max(F.struct("timestamp", "quantity"))
-    return rows.groupBy("user_id", "product_id").agg(
-        F.count(F.lit(1)).alias("up_purchase_count"),
-        F.sum(total_value()).alias("up_total_spend"),
-        F.avg("quantity").alias("up_avg_quantity"),
-        days_between(latest["timestamp"], ts_literal(anchor)).alias("up_days_since_last_purchase"),
-        latest["quantity"].alias("up_last_quantity"),
+def pair_feature_table(pairs: DataFrame, anchor: dt.datetime) -> DataFrame:
+    """The five pair features per (user_id, product_id), from
+    ``pair_aggregates`` output; the last quantity is the largest among rows
+    sharing the latest timestamp."""
+    return pairs.select(
+        "user_id",
+        "product_id",
+        F.col("n").alias("up_purchase_count"),
+        F.col("spend").alias("up_total_spend"),
+        (F.col("qty") / F.col("n")).alias("up_avg_quantity"),
+        days_between(F.col("latest")["timestamp"], ts_literal(anchor)).alias("up_days_since_last_purchase"),
+        F.col("latest")["quantity"].alias("up_last_quantity"),
     )
 
 
@@ -178,8 +206,9 @@ class FeatureBuilder:
     def fit(self, train: DataFrame) -> FeatureModel:
         train = train.select(*PURCHASE_COLUMNS)
         reference_date = latest_timestamp(train)  # raises on an empty split
-        users = freeze(user_feature_table(train, reference_date))
-        pairs = freeze(pair_feature_table(train, reference_date))
+        aggregates = freeze(pair_aggregates(train, reference_date))
+        users = freeze(user_feature_table(aggregates, reference_date))
+        pairs = freeze(pair_feature_table(aggregates, reference_date))
         row = users.agg(
             *[F.avg(c).alias(c) for c in USER_FEATURE_COLUMNS],
             F.sum("total_transactions").cast("long").alias("_rows"),
@@ -191,6 +220,47 @@ class FeatureBuilder:
         return self.fit(train).transform(train)
 
 
+def product_features(train: DataFrame) -> DataFrame:
+    """Per product of the training rows: volume, buyers, revenue, latest
+    price (highest among rows tied on the latest timestamp) and ranks."""
+    per_product = train.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("transactions"),
+        F.count_distinct("user_id").alias("unique_users"),
+        F.sum("quantity").cast("long").alias("total_quantity"),
+        F.sum(total_value()).alias("revenue"),
+        F.max(F.struct("timestamp", "price"))["price"].alias("last_price"),
+    )
+    ranked = with_dense_free_rank(per_product, "transactions", "sales_rank")
+    ranked = with_dense_free_rank(ranked, "last_price", "price_rank")
+    return ranked.select(
+        "product_id", F.col("transactions").cast("long"), F.col("unique_users").cast("long"), "total_quantity",
+        "revenue", "last_price", "sales_rank", "price_rank",
+    )
+
+
+def repurchase_labels(clean: DataFrame, as_of: dt.datetime, horizon_days: int = 30) -> DataFrame:
+    """Per pair with a row before ``as_of``: 1 when it has a row in
+    ``[as_of, as_of + horizon_days)``, else 0. One pair-keyed aggregation."""
+    d = ts_literal(as_of)
+    end = d + F.make_dt_interval(F.lit(horizon_days))
+    ts = F.col("timestamp")
+    return (
+        clean.filter(ts < end)
+        .groupBy("user_id", "product_id")
+        .agg(
+            F.count_if(ts < d).alias("_before"),
+            F.count_if(ts >= d).alias("_inside"),
+        )
+        .filter(F.col("_before") > 0)
+        .select(
+            "user_id",
+            "product_id",
+            d.alias("as_of"),
+            F.when(F.col("_inside") > 0, F.lit(1)).otherwise(F.lit(0)).cast("int").alias("label"),
+        )
+    )
+
+
 def fit_state_summary(model: FeatureModel) -> DataFrame:
     spark = model.users.sparkSession
     users = model.users.count()
@@ -202,10 +272,14 @@ def fit_state_summary(model: FeatureModel) -> DataFrame:
 
 
 __all__ = [
+    "TRANSACTION_FEATURE_COLUMNS",
     "FeatureBuilder",
     "FeatureModel",
     "PAIR_FEATURE_COLUMNS",
     "defaults_of",
+    "pair_aggregates",
+    "product_features",
+    "repurchase_labels",
     "pair_feature_table",
     "transaction_features",
     "user_aggregates",
