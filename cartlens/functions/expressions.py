@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 
 from cartlens.schema import MICROS_PER_DAY
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _col(c) -> Column:
@@ -36,7 +39,7 @@ def days_between(start, end) -> Column:
 
 def epoch_days(ts) -> Column:
     """Days since 1970-01-01 00:00:00 of a zone-free timestamp."""
-    return days_between(_EPOCH, ts)
+    return days_between(_epoch(), ts)
 
 
 def total_value(quantity="quantity", price="price") -> Column:

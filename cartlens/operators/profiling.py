@@ -22,9 +22,11 @@ from cartlens.functions.expressions import epoch_days, micros_between, money_sum
 from cartlens.operators.ordering import exact_quantiles, values_at, with_weighted_ranges
 from cartlens.schema import PURCHASE_COLUMNS
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-_MISSING = {c: F.col(c).isNull() for c in PURCHASE_COLUMNS}
-_MISSING["price"] = ~present_price("price")
+
+
+def _missing(c: str):
+    """A missing cell: NULL, or NaN for the price."""
+    return ~present_price("price") if c == "price" else F.col(c).isNull()
 
 
 def _spark(df: DataFrame) -> SparkSession:
@@ -33,7 +35,7 @@ def _spark(df: DataFrame) -> SparkSession:
 
 def column_profile(raw: DataFrame) -> DataFrame:
     """Position, name, SQL type and present-value count of each column."""
-    counts = raw.agg(*[F.count_if(~_MISSING[c]).alias(c) for c in PURCHASE_COLUMNS])
+    counts = raw.agg(*[F.count_if(~_missing(c)).alias(c) for c in PURCHASE_COLUMNS])
     types = {f.name: f.dataType.simpleString() for f in raw.schema.fields}
     stack = ", ".join(
         f"{i + 1}, '{c}', '{types[c]}', `{c}`" for i, c in enumerate(PURCHASE_COLUMNS)
@@ -47,7 +49,7 @@ def column_profile(raw: DataFrame) -> DataFrame:
 
 def missing_values(raw: DataFrame) -> DataFrame:
     """Missing cells per column and in total."""
-    counts = raw.agg(*[F.count_if(_MISSING[c]).alias(c) for c in PURCHASE_COLUMNS])
+    counts = raw.agg(*[F.count_if(_missing(c)).alias(c) for c in PURCHASE_COLUMNS])
     total = " + ".join(f"`{c}`" for c in PURCHASE_COLUMNS)
     stack = ", ".join(f"'{c}', `{c}`" for c in PURCHASE_COLUMNS)
     return counts.selectExpr(
@@ -73,7 +75,7 @@ def duplicate_rows(raw: DataFrame) -> DataFrame:
 
 
 def _summary_aggs() -> list:
-    missing_total = sum((F.count_if(_MISSING[c]) for c in PURCHASE_COLUMNS[1:]), F.count_if(_MISSING["user_id"]))
+    missing_total = sum((F.count_if(_missing(c)) for c in PURCHASE_COLUMNS[1:]), F.count_if(_missing("user_id")))
     return [
         missing_total.cast("long").alias("missing_values"),
         F.count_distinct("user_id").alias("unique_users"),
@@ -157,7 +159,7 @@ def approx_daily_distinct(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def _micros(ts_col: str):
-    return micros_between(_EPOCH, F.col(ts_col))
+    return micros_between(F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col(ts_col))
 
 
 def _moments(raw: DataFrame):

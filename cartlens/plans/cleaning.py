@@ -92,3 +92,31 @@ __all__ = [
     "TIME_ORDER", "USER_TIME_ORDER", "clean_log", "clean_purchases", "drop_incomplete",
     "filter_positive_price", "sort_by_time", "sort_by_user_time", "write_sorted", "write_transactions_csv",
 ]
+
+
+# Reference SQL (DuckDB) for the clean log; used by the tests.
+CLEAN_LOG_SQL = """
+SELECT user_id, product_id, timestamp, quantity, price FROM purchases
+WHERE user_id IS NOT NULL AND product_id IS NOT NULL AND timestamp IS NOT NULL
+  AND quantity IS NOT NULL AND price IS NOT NULL AND NOT isnan(price) AND price > 0
+"""
+
+DROP_INCOMPLETE_SQL = """
+SELECT * FROM purchases
+WHERE user_id IS NOT NULL AND product_id IS NOT NULL AND timestamp IS NOT NULL
+  AND quantity IS NOT NULL AND price IS NOT NULL AND NOT isnan(price)
+"""
+
+FILTER_POSITIVE_PRICE_SQL = """
+SELECT * FROM purchases WHERE price IS NOT NULL AND NOT isnan(price) AND price > 0
+"""
+
+SORT_BY_TIME_SQL = f"""
+SELECT row_number() OVER (ORDER BY timestamp, user_id, product_id, quantity, price) AS position, *
+FROM ({CLEAN_LOG_SQL}) c
+"""
+
+SORT_BY_USER_TIME_SQL = f"""
+SELECT row_number() OVER (ORDER BY user_id, timestamp, product_id, quantity, price) AS position, *
+FROM ({CLEAN_LOG_SQL}) c
+"""
