@@ -33,8 +33,9 @@ def line_text(text="text") -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    inner = F.regexp_extract(field, r'^"(.*)"$', 1)
-    return F.when(field.rlike(r'^".*"$'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
+    inner = F.substring(field, F.lit(2), F.length(field) - 2)
+    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -42,7 +43,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     values, and flags for a wrong field count, missing and unparseable
     values. Header lines are kept with ``is_header`` set."""
     out = lines.select("file_name", "line_no", line_text().alias("_line"))
-    fields = F.transform(F.split(F.col("_line"), _SPLIT_OUTSIDE_QUOTES, -1), _unquote)
+    line = F.col("_line")
+    # Most lines hold no quote at all; only those need the quote-aware split.
+    split = F.when(F.instr(line, '"') == 0, F.split(line, ",", -1)).otherwise(
+        F.transform(F.split(line, _SPLIT_OUTSIDE_QUOTES, -1), _unquote)
+    )
+    fields = split
     out = out.withColumns({"is_header": F.col("line_no") == 1, "_fields": fields})
     out = out.withColumn("n_fields", F.size("_fields"))
     tokens = F.array(*[F.lit(t) for t in MISSING_TOKENS])
