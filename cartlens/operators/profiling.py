@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartlens.functions.expressions import epoch_days, micros_between, money_sum, present_price, timestamp_text
-from cartlens.operators.ordering import exact_quantiles, values_at, with_weighted_ranges
+from cartlens.operators.ordering import exact_quantiles_by, values_at, with_weighted_ranges
 from cartlens.schema import PURCHASE_COLUMNS
 
 
@@ -192,13 +192,24 @@ _DESCRIBE_SCHEMA = (
 _QS = [0.25, 0.5, 0.75]
 
 
+def _long_values(raw: DataFrame) -> DataFrame:
+    """(column_name, v) rows: quantity, present prices and timestamps as
+    microseconds since the epoch, all exact as doubles."""
+    return raw.select(
+        F.explode(
+            F.array(
+                F.struct(F.lit("quantity").alias("k"), F.col("quantity").cast("double").alias("v")),
+                F.struct(F.lit("price").alias("k"), F.when(present_price("price"), F.col("price")).alias("v")),
+                F.struct(F.lit("timestamp").alias("k"), _micros("timestamp").cast("double").alias("v")),
+            )
+        ).alias("s")
+    ).select(F.col("s.k").alias("k"), F.col("s.v").alias("v"))
+
+
 def _describe(raw: DataFrame, quartiles) -> DataFrame:
     m = _moments(raw)
     day = 86_400_000_000.0
-    price_values = raw.select(F.when(present_price("price"), F.col("price")).alias("v"))
-    q_q = quartiles(raw.select(F.col("quantity").alias("v")))
-    q_p = quartiles(price_values)
-    q_t = quartiles(raw.select(_micros("timestamp").alias("v")))
+    q_q, q_p, q_t = quartiles(raw)
 
     def f(x):
         return None if x is None else float(x)
@@ -220,7 +231,11 @@ def _describe(raw: DataFrame, quartiles) -> DataFrame:
 def describe_columns(raw: DataFrame) -> DataFrame:
     """count, mean, sample std, min, interpolated quartiles and max of
     quantity, price and timestamp (timestamp in days since the epoch)."""
-    return _describe(raw, lambda v: exact_quantiles(v, "v", _QS)[1])
+    def exact(r: DataFrame):
+        found = exact_quantiles_by(_long_values(r), "k", "v", _QS)
+        return [found.get(c, (0, [None, None, None]))[1] for c in ("quantity", "price", "timestamp")]
+
+    return _describe(raw, exact)
 
 
 def approx_describe_columns(raw: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -228,11 +243,14 @@ def approx_describe_columns(raw: DataFrame, accuracy: int = 10_000) -> DataFrame
     sketch; each is a present value whose rank is within count/accuracy of
     the exact one."""
 
-    def approx(values: DataFrame):
-        r = values.filter(F.col("v").isNotNull()).agg(
-            F.percentile_approx("v", _QS, accuracy).alias("q")
-        ).first()
-        return r["q"] if r["q"] is not None else [None, None, None]
+    def approx(r: DataFrame):
+        # One pass: one sketch per column, merged map-side.
+        found = {
+            row["k"]: row["q"]
+            for row in _long_values(r).filter(F.col("v").isNotNull()).groupBy("k")
+            .agg(F.percentile_approx("v", _QS, accuracy).alias("q")).collect()
+        }
+        return [found.get(c) or [None, None, None] for c in ("quantity", "price", "timestamp")]
 
     return _describe(raw, approx)
 
