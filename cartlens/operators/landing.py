@@ -38,6 +38,27 @@ def _unquote(field: Column) -> Column:
     return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
+def missing_token(raw: Column) -> Column:
+    """True when a field's text is one of the missing-value tokens."""
+    return F.array_contains(F.array(*[F.lit(t) for t in MISSING_TOKENS]), raw)
+
+
+def typed_value(name: str, raw: Column) -> Column:
+    """A field's text as a value of its column's type: NULL for a missing
+    token, and also NULL when a present value does not parse."""
+    missing = missing_token(raw)
+    if name == "timestamp":
+        value = F.when(raw.rlike(_TIMESTAMP_SYNTAX), F.replace(raw, F.lit("T"), F.lit(" ")).try_cast("timestamp_ntz"))
+    elif name == "quantity":
+        value = F.when(raw.rlike(_INTEGER_SYNTAX), raw.try_cast("bigint"))
+    elif name == "price":
+        p = F.when(raw.rlike(_DECIMAL_SYNTAX), raw.try_cast("double"))
+        value = F.when(~F.isnan(p) & (F.abs(p) < F.lit(float("inf"))), p)
+    else:
+        value = raw
+    return F.when(~missing, value)
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Per data line (line_no > 1, not empty): the five fields, their typed
     values, and flags for a wrong field count, missing and unparseable

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from cartlens.operators import cleaning as C
 from cartlens.operators.ordering import with_position
-from cartlens.schema import PURCHASE_COLUMNS, PURCHASE_SCHEMA
+from cartlens.schema import PURCHASE_COLUMNS
+from cartlens.sources.csv import read_purchase_csv
 from cartlens.sources.tables import read_purchases
 from cartlens.storage import fresh_path
 
@@ -65,7 +66,7 @@ def sort_by_user_time(spark: SparkSession, base_dir: str, output: str | None = N
 
 def write_transactions_csv(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
     """Write the clean log as headed CSV, microseconds kept, and read it back
-    with the same types."""
+    with the delivery reading rules."""
     path = output or fresh_path(spark, "transactions-csv")
     clean = clean_log(spark, base_dir)
     (
@@ -77,15 +78,7 @@ def write_transactions_csv(spark: SparkSession, base_dir: str, output: str | Non
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
-    return (
-        spark.read.option("header", True)
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
-        .option("escape", '"')
-        .option("mode", "FAILFAST")
-        .schema(PURCHASE_SCHEMA)
-        .csv(path)
-        .select(*PURCHASE_COLUMNS)
-    )
+    return read_purchase_csv(spark, path)
 
 
 __all__ = [
