@@ -64,13 +64,13 @@ def sort_by_user_time(spark: SparkSession, base_dir: str, output: str | None = N
     return _positioned(spark, base_dir, USER_TIME_ORDER, output, "by-user-time")
 
 
-def write_transactions_csv(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
-    """Write the clean log as headed CSV, microseconds kept, and read it back
-    with the delivery reading rules."""
-    path = output or fresh_path(spark, "transactions-csv")
-    clean = clean_log(spark, base_dir)
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write ``df`` as headed CSV at ``path`` (replacing what is there):
+    timestamps with all six fractional digits, fields neither trimmed nor
+    padded, quotes doubled inside quoted fields. Part files follow the order
+    of ``df``'s partitions, so a sorted frame is written in order."""
     (
-        clean.write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("header", True)
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
         .option("escape", '"')
@@ -78,12 +78,34 @@ def write_transactions_csv(spark: SparkSession, base_dir: str, output: str | Non
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
+
+
+def write_transactions_csv(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+    """Write the clean log as headed CSV, microseconds kept, and read it back
+    with the delivery reading rules."""
+    path = output or fresh_path(spark, "transactions-csv")
+    write_csv(clean_log(spark, base_dir), path)
     return read_purchase_csv(spark, path)
 
 
+def preprocess_transactions(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+    """The whole cleaning step from CSV to CSV.
+
+    Reads the purchase CSV at ``input_path`` (header names checked against
+    the five purchase fields, missing-value tokens as NULL, unparseable
+    values rejected), keeps complete rows with a positive unit price, orders
+    them by time and writes them as headed CSV to ``output_path``. Returns
+    the written copy, read back with the same rules. The sort is a range
+    partitioned shuffle, so no task holds more than its share of the log."""
+    clean = C.clean_purchases(read_purchase_csv(spark, input_path))
+    write_csv(clean.orderBy(*TIME_ORDER), output_path)
+    return read_purchase_csv(spark, output_path)
+
+
 __all__ = [
     "TIME_ORDER", "USER_TIME_ORDER", "clean_log", "clean_purchases", "drop_incomplete",
-    "filter_positive_price", "sort_by_time", "sort_by_user_time", "write_sorted", "write_transactions_csv",
+    "filter_positive_price", "preprocess_transactions", "sort_by_time", "sort_by_user_time", "write_csv",
+    "write_sorted", "write_transactions_csv",
 ]
 
 
