@@ -1,8 +1,10 @@
 """Where jobs keep what they write: checkpoints, frozen state and sinks.
 
-On a cluster the shared folder named by ``spark.checkpoint.dir`` is used, so
-written state survives the loss of any executor. A local folder is only made
-when the session names none, which is the case in unit tests.
+On a cluster this is the shared folder named by ``spark.checkpoint.dir``, so
+written state survives the loss of any executor. A session that runs within
+one machine and names no folder gets a fresh local one; a cluster session
+without a shared folder is refused, as executors could not read each other's
+files.
 """
 
 from __future__ import annotations
@@ -14,17 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set to a fresh local folder if unset."""
+    """The session's checkpoint folder."""
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = tempfile.mkdtemp(prefix="cartlens-")
-        spark.conf.set("spark.checkpoint.dir", configured)
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+    if not sc.getCheckpointDir():
+        configured = sc.getConf().get("spark.checkpoint.dir")
+        if not configured and not (sc.master == "local" or sc.master.startswith("local[")):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="cartlens-"))
+    return sc.getCheckpointDir()
 
 
 def fresh_path(spark: SparkSession, name: str) -> str:
@@ -40,3 +39,10 @@ def freeze(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def keep(df: DataFrame, name: str) -> DataFrame:
+    """Like ``freeze``, as Parquet files: later reads take only the columns they use."""
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
