@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from cartlens.llm.arrays import LOWER, mix, shingles, slabs, words
 from cartlens.llm.components import connected_components
+from cartlens.llm.grouping import in_blocks, whole_groups
 from cartlens.sources.tables import read_table
 from cartlens.storage import keep
 
@@ -94,26 +95,6 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([_binary(_digests(values, bounds)), packed.cast(pa.binary())], ["set_id", "shingles"])
 
 
-def _groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
-    """Tables of whole groups from batches sorted by the keys, many small groups at a time."""
-    rest = None
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        table = pa.Table.from_batches([batch])
-        table = pa.concat_tables([rest, table]).combine_chunks() if rest is not None else table
-        last = np.ones(table.num_rows, bool)
-        for key in keys:
-            column = table[key].to_numpy()
-            last &= column == column[-1]
-        cut = int(np.flatnonzero(~last)[-1]) + 1 if not last.all() else 0
-        if cut:
-            yield table.slice(0, cut)
-        rest = table.slice(cut)
-    if rest is not None:
-        yield rest
-
-
 def _roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """For 0..n-1 the smallest number reachable over the links (a, b)."""
     root = np.arange(n)
@@ -131,7 +112,7 @@ def _roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Within each band key, a tie from every class to the first of its candidate cluster."""
-    for table in _groups(batches, ["band", "block"]):
+    for table in whole_groups(batches, ["band", "block"]):
         band, block = table["band"].to_numpy(), table["block"].to_numpy()
         size = table["n_shingles"].to_numpy()
         signature = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint64).reshape(len(band), -1)
@@ -157,7 +138,7 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Within each cluster, a tie from every class to the first of its group, confirmed on the full sets."""
-    for table in _groups(batches, ["cluster", "block"]):
+    for table in whole_groups(batches, ["cluster", "block"]):
         names = table["set_id"].to_pylist()
         cluster, block = table["cluster"].to_pylist(), table["block"].to_numpy()
         sets = [np.frombuffer(x, np.uint64) for x in table["shingles"].to_pylist()]
@@ -186,16 +167,6 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array([a for a, _ in ties], pa.binary()), pa.array([b for _, b in ties], pa.binary())], ["a", "b"])
 
 
-def _blocks(members: DataFrame, key: str) -> DataFrame:
-    """Members with the number of each task they go to: a group of up to
-    ``BLOCK`` has one task, a larger one a task for each pair of its blocks."""
-    sizes = members.groupBy(key).count().where("count > 1").withColumn("blocks", F.ceil(F.col("count") / BLOCK).cast("int"))
-    own = F.expr("pmod(xxhash64(set_id), blocks)").cast("int")
-    meets = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(
-        F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: F.least(k, own) * F.col("blocks") + F.greatest(k, own)))
-    return members.join(sizes, key).withColumn("block", F.explode(meets)).drop("count", "blocks")
-
-
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """One row per input row: doc_id, n_shingles, component_id (the smallest
     doc_id reachable over links, itself included) and kept (whether that is
@@ -210,7 +181,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
                 + ", n_shingles bigint, set_id binary, bands array<bigint>, signature binary"), "signatures")
     classes = rows.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
     members = rows.where("n_shingles > 0").select("set_id", F.explode("bands").alias("band")).distinct()
-    shared = _blocks(members, "band")
+    shared = in_blocks(members, "band", "set_id", BLOCK)
     facts = rows.where("n_shingles > 0").groupBy("set_id").agg(F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature"))
     candidates = (shared.join(facts, "set_id").repartition("band", "block").sortWithinPartitions("band", "block")
                   .select("band", "block", "set_id", "n_shingles", "signature").mapInArrow(_candidates, "a binary, b binary"))
@@ -218,7 +189,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     wanted = clusters.join(classes, "set_id").select(F.col("first_id").alias("wanted_id")).distinct()
     sets = (docs.select("doc_id", "text").join(wanted, F.col("doc_id").eqNullSafe(F.col("wanted_id")), "left_semi")
             .select("text").mapInArrow(_sets, "set_id binary, shingles binary").dropDuplicates(["set_id"]))
-    links = (_blocks(clusters, "cluster").join(sets, "set_id").repartition("cluster", "block").sortWithinPartitions("cluster", "block")
+    links = (in_blocks(clusters, "cluster", "set_id", BLOCK).join(sets, "set_id").repartition("cluster", "block").sortWithinPartitions("cluster", "block")
              .select("cluster", "block", "set_id", "shingles").mapInArrow(_links, "a binary, b binary"))
     groups = connected_components(links).withColumnsRenamed({"node": "set_id", "component": "group_id"})
     smallest = groups.join(classes, "set_id").groupBy("group_id").agg(F.min("first_id").alias("smallest"))
