@@ -42,7 +42,12 @@ def freeze(df: DataFrame) -> DataFrame:
 
 
 def keep(df: DataFrame, name: str) -> DataFrame:
-    """Like ``freeze``, as Parquet files: later reads take only the columns they use."""
+    """Like ``freeze``, as Parquet files: later reads take only the columns they use.
+
+    Spark deletes a finished job's shuffle files when the driver's garbage
+    collector finds its plan unused. Asking for a collection here empties the
+    executors' disks before the next job fills them."""
     path = fresh_path(df.sparkSession, name)
     df.write.parquet(path)
+    df.sparkSession._jvm.System.gc()
     return df.sparkSession.read.schema(df.schema).parquet(path)
