@@ -182,15 +182,16 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
         _stretches, "text_id binary, anchor bigint, stretch bigint, anchor_at int, first int, last int"), "stretches")
     kinds = stretches.groupBy("anchor", "stretch").agg(
         F.count("*").alias("copies"), F.min(F.struct("text_id", "anchor_at", "first", "last")).alias("one"))
-    copied = kinds.where("copies > 1").select("anchor", "stretch")
-    equal = stretches.join(copied, ["anchor", "stretch"]).select("text_id", "first", "last").distinct()
-    contested = (in_blocks(kinds.select("anchor", "stretch", "one"), "anchor", "stretch", BLOCK)
+    shared = keep(kinds.join(kinds.groupBy("anchor").agg(F.count("*").alias("kinds")), "anchor").where("copies > 1 or kinds > 1"), "shared-anchors")
+    copied = shared.where("copies > 1").select("anchor", "stretch")
+    equal = keep(stretches.join(copied, ["anchor", "stretch"]).select("text_id", "first", "last").distinct(), "equal-stretches")
+    contested = (in_blocks(shared.where("kinds > 1").select("anchor", "stretch", "one"), "anchor", "stretch", BLOCK)
                  .groupBy("one.text_id").agg(F.collect_list(F.struct("anchor", "block", "one.anchor_at", "one.first", "one.last")).alias("wanted")))
     around = (long.select("text_id", "text").join(contested, "text_id").dropDuplicates(["text_id"])
               .select("text_id", "text", "wanted").mapInArrow(
                   _bytes_around, "text_id binary, anchor bigint, block int, anchor_at int, first int, bytes binary"))
-    partly = around.repartition("anchor", "block").sortWithinPartitions("anchor", "block").mapInArrow(
-        _compare, "text_id binary, first int, last int")
+    partly = keep(around.repartition("anchor", "block").sortWithinPartitions("anchor", "block").mapInArrow(
+        _compare, "text_id binary, first int, last int"), "partly-equal-stretches")
     spans = equal.union(partly).groupBy("text_id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
     return texts.join(spans, "text_id", "left").select("doc_id", "text", "spans").mapInArrow(
         _cut, docs.select("doc_id").schema.simpleString()[7:-1] + ", n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary")
