@@ -13,12 +13,17 @@ import os
 from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from operator import add
+from string import punctuation as SIGNS
+from unicodedata import is_normalized
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlens.llm.arrays import slabs, words
 from cartlens.sources.tables import read_table
 from cartlens.storage import keep
 
@@ -27,50 +32,87 @@ END = 2
 OPEN_WINDOWS = 64
 #: Tasks whose leftovers are packed together.
 MERGED_TASKS = 32
+#: Texts encoded at a time.
+TEXTS = 1000
 #: Words whose ids a task remembers.
-REMEMBERED = 500_000
+REMEMBERED = 2_000_000
 
 PIECE = "start bigint, length bigint, input_ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 
 
 class WordTokenizer:
-    """Token ids, as little-endian 32-bit bytes, from a tokenizer that drops
-    white space and never joins words across it. Each word is encoded once and then
-    looked up, which is several times faster on running text."""
+    """Token ids from a tokenizer that drops white space and never joins words
+    across it, nor letters with other signs. Each word is encoded once and then looked
+    up by its hash, which is several times faster on running text."""
 
     def __init__(self, file: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_file(file)
-        self.known = {"": b""}
-
-    def _learn(self, words: set[str]) -> None:
-        """Capitals and a final full stop or comma don't change the rest of a word's ids."""
-        if len(self.known) > REMEMBERED:
-            self.known = {"": b""}
-        parts = {}
-        for word in words:
-            ends = len(word) > 1 and word[-1] in ".," and word[-2].isalpha()
-            stem, tail = (word[:-1], word[-1]) if ends else (word, "")
-            parts[word] = (stem.lower() if stem.isalpha() and "Σ" not in stem else stem, tail)
-        new = list({x for pair in parts.values() for x in pair} - self.known.keys())
-        for word, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = array("I", encoding.ids).tobytes()
-        for word, (stem, tail) in parts.items():
-            self.known[word] = self.known[stem] + self.known[tail]
-
-    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
-        for text in texts:
-            words = (text or "").replace("\n", " ").split(" ")
-            try:
-                ids = b"".join(map(self.known.__getitem__, words))
-            except KeyError:
-                self._learn(set(words) - self.known.keys())
-                if missing := set(words) - self.known.keys():
-                    self._learn(missing)
-                ids = b"".join(map(self.known.__getitem__, words))
-            yield ids
+        self.tokenizer, self.plain = Tokenizer.from_file(file), Tokenizer.from_file(file)
+        # Lower-case letters between spaces need neither normalising nor a pattern to split them.
+        self.plain.normalizer = normalizers.Sequence([])
+        self.plain.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        self.between = np.frombuffer(self._ids(self.plain, "|"), np.uint32)[0]
+        self._forget()
+
+    def _forget(self) -> None:
+        self.parts = {"": b""}
+        self.hashes, self.first, self.size = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids = np.zeros(0, np.uint32)
+
+    @staticmethod
+    def _ids(tokenizer, text: str) -> bytes:
+        return array("I", tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Capitals, and signs after a word's last letter, don't change the ids of its letters."""
+        letters = [word.rstrip(SIGNS) for word in words]
+        split = [x.isalpha() and "Σ" not in x for x in letters]
+        stems = [x.lower() if ok else word for word, x, ok in zip(words, letters, split)]
+        signs = [word[len(x) :] if ok else "" for word, x, ok in zip(words, letters, split)]
+        if len(self.parts) > REMEMBERED // 4:
+            self.parts = {"": b""}
+        new = set(stems).union(signs).difference(self.parts)
+        plain = [x for x in new if x.isalpha() and x.islower() and is_normalized("NFC", x)]
+        for first in range(0, len(plain), 10_000):
+            some = plain[first : first + 10_000]
+            packed = self._ids(self.plain, " | ".join(some))
+            ends = np.append(np.flatnonzero(np.frombuffer(packed, np.uint32) == self.between) * 4, len(packed))
+            starts = np.append(0, ends[:-1] + 4)
+            self.parts.update(zip(some, map(packed.__getitem__, map(slice, starts.tolist(), ends.tolist()))))
+        for word in new.difference(plain):
+            self.parts[word] = self._ids(self.tokenizer, word)
+        ids = self.parts.__getitem__
+        return list(map(add, map(ids, stems), map(ids, signs)))
+
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        encoded = self._encode_words(words)
+        size = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
+        first = len(self.ids) + np.cumsum(size) - size
+        self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(encoded), np.uint32)])
+        at = np.searchsorted(self.hashes, hashes)
+        self.hashes, self.first, self.size = (np.insert(old, at, new) for old, new in (
+            (self.hashes, hashes), (self.first, first), (self.size, size)))
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each text as little-endian 32-bit bytes."""
+        for _, _, data, offsets in slabs(texts):
+            if len(self.hashes) > REMEMBERED:
+                self._forget()
+            found = words(data, offsets)
+            hashes, where, word = np.unique(found.hashes, return_index=True, return_inverse=True)
+            new = ~np.isin(hashes, self.hashes, assume_unique=True)
+            if new.any():
+                raw = data.tobytes()
+                self._learn(hashes[new], [raw[a:b].decode() for a, b in zip(found.starts[where[new]].tolist(), found.ends[where[new]].tolist())])
+            at = np.searchsorted(self.hashes, hashes)[word]
+            size = self.size[at]
+            ends = np.cumsum(size)
+            ids = self.ids[np.repeat(self.first[at] - ends + size, size) + np.arange(size.sum())].tobytes()
+            bounds = 4 * np.append(0, ends)[found.bounds]
+            yield from map(ids.__getitem__, map(slice, bounds[:-1].tolist(), bounds[1:].tolist()))
 
 
 class Packer:
@@ -116,9 +158,9 @@ def _pack(batches: Iterator[pa.RecordBatch], file: str, length: int) -> Iterator
     end = array("I", [END]).tobytes()
     for batch in batches:
         kind = batch.schema.field("doc_id").type
-        for first in range(0, batch.num_rows, 500):
-            few = batch.slice(first, 500)
-            for doc_id, ids in zip(few["doc_id"].to_pylist(), tokenizer.encode(few["text"].to_pylist())):
+        for first in range(0, batch.num_rows, TEXTS):
+            few = batch.slice(first, TEXTS)
+            for doc_id, ids in zip(few["doc_id"].to_pylist(), tokenizer.encode(few["text"])):
                 ids += end
                 total, rest = len(ids) // 4, len(ids) // 4 % length
                 for start in range(0, total - rest, length):
@@ -194,8 +236,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, length: int = LENGTH) -
     their own. Columns other than doc_id and text are ignored."""
     kind = docs.select("doc_id").schema.simpleString()[7:-1]
     packed = keep(docs.select("doc_id", "text").mapInArrow(lambda b: _pack(b, tokenizer_file, length), f"{kind}, {PIECE}, left int"), "packed")
-    tasks = packed.agg(F.countDistinct("left")).first()[0]
-    merged = (packed.where("left is not null").repartition(max(1, -(-tasks // MERGED_TASKS)), "left").drop("left")
+    last = packed.agg(F.max("left")).first()[0] or 0
+    merged = (packed.where("left is not null").repartition(1 + last // MERGED_TASKS, "left").drop("left")
               .mapInArrow(lambda b: _merge(b, length), f"{kind}, {PIECE}"))
     return packed.where("left is null").drop("left").union(merged)
 
