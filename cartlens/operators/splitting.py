@@ -13,7 +13,7 @@ import datetime as dt
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.functions.expressions import days_between
@@ -48,8 +48,10 @@ def split_cutoff(clean: DataFrame, train_fraction: float = 0.8) -> dt.datetime:
     return lo + dt.timedelta(microseconds=offset)
 
 
-def ts_literal(value: dt.datetime):
-    return F.lit(value).cast("timestamp_ntz")
+def ts_literal(value: dt.datetime) -> Column:
+    """A zone-free literal. It is made from text, as a datetime literal would be
+    shifted by the difference between Python's and the session's time zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def temporal_split(clean: DataFrame, train_fraction: float = 0.8) -> TimeSplit:
