@@ -16,7 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.operators.landing import KEPT_COLUMNS, clean_files
+from cartlens.operators.landing import KEPT_COLUMNS, clean_files, lines_of
 from cartlens.operators.splitting import ts_literal
 
 
@@ -59,7 +59,7 @@ def load_run(
     new = new.select("file_name", "received_at").cache()
     if new.limit(1).count() > 0:
         run_id = uuid.uuid4().hex
-        kept, _ = clean_files(new, lines)
+        kept, _ = clean_files(new, lines_of(new, lines))
         kept.orderBy("timestamp").write.mode("overwrite").parquet(f"{state_dir}/rows/run_id={run_id}")
         if fail_before_commit:
             new.unpersist()

@@ -15,21 +15,26 @@ from pyspark.sql import functions as F
 
 from cartlens.functions.expressions import days_between
 from cartlens.schema import EXPECTED_HEADER, MISSING_TOKENS, PURCHASE_COLUMNS
+from cartlens.storage import freeze, keep
 
-# A comma with an even number of double quotes after it lies outside quotes.
-_SPLIT_OUTSIDE_QUOTES = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A comma outside double quotes has an even number of them before it: an even
+# number after it in a line whose quotes are paired, an odd one where the last is left open.
+_COMMA_PAIRED = ',(?=(?:[^"]*"[^"]*")*[^"]*\\z)'
+_COMMA_OPEN = ',(?=[^"]*"(?:[^"]*"[^"]*")*[^"]*\\z)'
 # yyyy-MM-dd, a space or T, HH:mm:ss, an optional fraction of 1 to 6 digits.
-_TIMESTAMP_SYNTAX = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
-_INTEGER_SYNTAX = r"^[+-]?\d+$"
-_DECIMAL_SYNTAX = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+_TIMESTAMP_SYNTAX = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
+_INTEGER_SYNTAX = r"^[+-]?\d+\z"
+_DECIMAL_SYNTAX = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 
 # Reasons a file is rejected, in the order they are checked.
 REJECT_REASONS = ["header", "fields", "timestamp", "quantity", "price"]
+# Columns whose present values must parse.
+CHECKED_COLUMNS = REJECT_REASONS[2:]
 
 
 def line_text(text="text") -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(F.col(text) if isinstance(text, str) else text, "\r$", "")
+    return F.regexp_replace(F.col(text) if isinstance(text, str) else text, r"\r\z", "")
 
 
 def _unquote(field: Column) -> Column:
@@ -59,85 +64,59 @@ def typed_value(name: str, raw: Column) -> Column:
     return F.when(~missing, value)
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Per data line (line_no > 1, not empty): the five fields, their typed
-    values, and flags for a wrong field count, missing and unparseable
-    values. Header lines are kept with ``is_header`` set."""
-    out = lines.select("file_name", "line_no", line_text().alias("_line"))
-    line = F.col("_line")
-    # Most lines hold no quote at all; only those need the quote-aware split.
-    split = F.when(F.instr(line, '"') == 0, F.split(line, ",", -1)).otherwise(
-        F.transform(F.split(line, _SPLIT_OUTSIDE_QUOTES, -1), _unquote)
-    )
-    fields = split
-    out = out.withColumns({"is_header": F.col("line_no") == 1, "_fields": fields})
-    out = out.withColumn("n_fields", F.size("_fields"))
-    tokens = F.array(*[F.lit(t) for t in MISSING_TOKENS])
-    values = {}
-    for i, name in enumerate(PURCHASE_COLUMNS):
-        raw = F.get(F.col("_fields"), i)
-        values[f"_raw_{name}"] = raw
-        values[f"_na_{name}"] = F.array_contains(tokens, raw)
-    out = out.withColumns(values)
-    ts_raw = F.col("_raw_timestamp")
-    ts = F.when(ts_raw.rlike(_TIMESTAMP_SYNTAX), F.expr("try_cast(replace(_raw_timestamp, 'T', ' ') AS timestamp_ntz)"))
-    qty = F.when(F.col("_raw_quantity").rlike(_INTEGER_SYNTAX), F.expr("try_cast(_raw_quantity AS bigint)"))
-    price = F.when(F.col("_raw_price").rlike(_DECIMAL_SYNTAX), F.expr("try_cast(_raw_price AS double)"))
-    price = F.when(~F.isnan(price) & (F.abs(price) < F.lit(float("inf"))), price)
-    five = F.col("n_fields") == 5
-    out = out.withColumns(
-        {
-            "is_data": (F.col("line_no") > 1) & (F.col("_line") != ""),
-            "user_id": F.when(five & ~F.col("_na_user_id"), F.col("_raw_user_id")),
-            "product_id": F.when(five & ~F.col("_na_product_id"), F.col("_raw_product_id")),
-            "timestamp": F.when(five & ~F.col("_na_timestamp"), ts),
-            "quantity": F.when(five & ~F.col("_na_quantity"), qty),
-            "price": F.when(five & ~F.col("_na_price"), price),
-        }
-    )
-    bad = {}
-    for name in ("timestamp", "quantity", "price"):
-        bad[f"bad_{name}"] = F.col("is_data") & five & ~F.col(f"_na_{name}") & F.col(name).isNull()
-    bad["bad_fields"] = F.col("is_data") & ~five
-    out = out.withColumns(bad)
-    out = out.withColumn(
-        "bad_line", F.col("bad_fields") | F.col("bad_timestamp") | F.col("bad_quantity") | F.col("bad_price")
-    )
-    return out
+def split_fields(line: Column) -> Column:
+    """A line's fields: split at commas outside double quotes, enclosing quotes removed."""
+    quotes = F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
+    quoted = F.when(quotes % 2 == 0, F.split(line, _COMMA_PAIRED, -1)).otherwise(F.split(line, _COMMA_OPEN, -1))
+    # Most lines hold no quote at all; only those that do need the costlier patterns.
+    return F.when(quotes == 0, F.split(line, ",", -1)).otherwise(F.transform(quoted, _unquote))
 
 
-def file_verdicts(files: DataFrame, parsed: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Every line with its five typed values and flags: ``is_data`` for a
+    non-empty line after the header, missing values (``na_*``), a wrong field
+    count and unparseable values (``bad_*``)."""
+    line = F.col("line")
+    out = lines.select("file_name", "line_no", "text", line_text().alias("line")).withColumns(
+        {"fields": split_fields(line), "is_data": (F.col("line_no") > 1) & (line != "")})
+    five = F.size("fields") == 5
+    raw = {name: F.get(F.col("fields"), i) for i, name in enumerate(PURCHASE_COLUMNS)}
+    out = out.withColumns({
+        **{name: F.when(five, typed_value(name, raw[name])) for name in PURCHASE_COLUMNS},
+        **{f"na_{name}": F.col("is_data") & five & missing_token(raw[name]) for name in PURCHASE_COLUMNS},
+    })
+    bad = {f"bad_{name}": F.col("is_data") & five & ~F.col(f"na_{name}") & F.col(name).isNull() for name in CHECKED_COLUMNS}
+    return out.withColumns({**bad, "bad_fields": F.col("is_data") & ~five}).drop("fields")
+
+
+def is_kept() -> Column:
+    """Whether a parsed line is a row of the clean log, if its file is accepted."""
+    complete = F.col("is_data") & (F.col("price") > 0)
+    for name in PURCHASE_COLUMNS:
+        complete = complete & F.col(name).isNotNull()
+    return complete
+
+
+def file_verdicts(files: DataFrame, parsed: DataFrame, *more: Column) -> DataFrame:
     """One row per delivered file: header, counts and the first reason it is
-    rejected (NULL when accepted)."""
+    rejected (NULL when accepted). ``more`` aggregates are taken in the same pass."""
+    bad = {reason: F.col(f"bad_{reason}") for reason in REJECT_REASONS[1:]}
+    any_bad = F.greatest(*bad.values())
     per_file = parsed.groupBy("file_name").agg(
-        F.max(F.when(F.col("is_header"), F.col("_line"))).alias("actual"),
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(F.col("is_data")).alias("data_lines"),
-        F.count_if(F.col("bad_fields")).alias("n_bad_fields"),
-        F.count_if(F.col("bad_timestamp")).alias("n_bad_timestamp"),
-        F.count_if(F.col("bad_quantity")).alias("n_bad_quantity"),
-        F.count_if(F.col("bad_price")).alias("n_bad_price"),
-        F.count_if(F.col("is_data") & F.col("bad_line")).alias("bad_lines"),
+        F.max(F.when(F.col("line_no") == 1, F.col("line"))).alias("actual"),
+        F.count("*").alias("lines"),
+        F.count_if("is_data").alias("data_lines"),
+        F.count_if(any_bad).alias("bad_lines"),
+        F.count_if(is_kept()).alias("complete_rows"),
+        *[F.max(flag).alias(f"has_{reason}") for reason, flag in bad.items()],
+        *more,
     )
-    v = files.select("file_name", "received_at").join(per_file, "file_name", "left")
     header_ok = F.coalesce(F.col("actual") == F.lit(EXPECTED_HEADER), F.lit(False))
-    reason = (
-        F.when(~header_ok, F.lit("header"))
-        .when(F.col("n_bad_fields") > 0, F.lit("fields"))
-        .when(F.col("n_bad_timestamp") > 0, F.lit("timestamp"))
-        .when(F.col("n_bad_quantity") > 0, F.lit("quantity"))
-        .when(F.col("n_bad_price") > 0, F.lit("price"))
-    )
-    return v.select(
-        "file_name",
-        "received_at",
-        "actual",
-        header_ok.alias("header_ok"),
-        F.coalesce("lines", F.lit(0)).cast("long").alias("lines"),
-        F.coalesce("data_lines", F.lit(0)).cast("long").alias("data_lines"),
-        F.coalesce("bad_lines", F.lit(0)).cast("long").alias("bad_lines"),
-        reason.alias("reason"),
-    )
+    first = F.coalesce(F.when(~header_ok, F.lit("header")), *[F.when(F.col(f"has_{reason}"), F.lit(reason)) for reason in bad])
+    counts = ["lines", "data_lines", "bad_lines", "complete_rows"]
+    return (files.select("file_name", "received_at").join(per_file, "file_name", "left")
+            .withColumns({**{c: F.coalesce(c, F.lit(0)).cast("long") for c in counts}, "header_ok": header_ok, "reason": first})
+            .drop(*[f"has_{reason}" for reason in bad]))
 
 
 KEPT_COLUMNS = ["file_name", "line_no", *PURCHASE_COLUMNS]
@@ -146,14 +125,7 @@ KEPT_COLUMNS = ["file_name", "line_no", *PURCHASE_COLUMNS]
 def kept_rows(parsed: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Data lines of accepted files with no NULL field and price > 0."""
     accepted = verdicts.filter(F.col("reason").isNull()).select("file_name")
-    complete = F.lit(True)
-    for c in PURCHASE_COLUMNS:
-        complete = complete & F.col(c).isNotNull()
-    return (
-        parsed.filter(F.col("is_data") & complete & (F.col("price") > 0))
-        .join(accepted, "file_name", "left_semi")
-        .select(*KEPT_COLUMNS)
-    )
+    return parsed.filter(is_kept()).join(accepted, "file_name", "left_semi").select(*KEPT_COLUMNS)
 
 
 def quarantined_lines(lines: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -162,10 +134,17 @@ def quarantined_lines(lines: DataFrame, verdicts: DataFrame) -> DataFrame:
     return lines.join(rejected, "file_name", "inner")
 
 
+def lines_of(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """The lines of some files. The range of their names reaches the scan, which
+    skips row groups outside it."""
+    first, last = files.agg(F.min("file_name"), F.max("file_name")).first()
+    return lines.filter(F.col("file_name").between(first, last)).join(files.select("file_name"), "file_name", "left_semi")
+
+
 def clean_files(files: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(kept rows, verdicts) of a set of delivered files."""
-    parsed = parse_lines(lines.join(files.select("file_name"), "file_name", "left_semi"))
-    verdicts = file_verdicts(files, parsed)
+    """(kept rows, verdicts) of a set of delivered files, whose lines are parsed once."""
+    parsed = keep(parse_lines(lines).drop("text"), "parsed-lines")
+    verdicts = freeze(file_verdicts(files, parsed))
     return kept_rows(parsed, verdicts), verdicts
 
 
@@ -183,69 +162,42 @@ def validate_header(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 def validate_values(lines: DataFrame) -> DataFrame:
     """Bad and missing values per file and column, and wrong field counts."""
-    p = parse_lines(lines)
-    five = F.col("is_data") & (F.col("n_fields") == 5)
-    aggs = []
-    for c in PURCHASE_COLUMNS:
-        bad = F.col(f"bad_{c}") if c in ("timestamp", "quantity", "price") else F.lit(False)
-        aggs.append(F.count_if(five & bad).alias(f"b_{c}"))
-        aggs.append(F.count_if(five & F.col(f"_na_{c}")).alias(f"m_{c}"))
-    aggs.append(F.count_if(F.col("bad_fields")).alias("b__fields"))
-    per_file = p.groupBy("file_name").agg(*aggs)
-    names = [*PURCHASE_COLUMNS, "_fields"]
-    stack = ", ".join(
-        f"'{c}', b_{c}, " + (f"m_{c}" if c != "_fields" else "0L") for c in names
-    )
-    return per_file.selectExpr(
-        "file_name", f"stack({len(names)}, {stack}) AS (column_name, bad_values, missing_values)"
-    ).select("file_name", "column_name", F.col("bad_values").cast("long"), F.col("missing_values").cast("long"))
-
-
-def content_fingerprints(lines: DataFrame) -> DataFrame:
-    """Per file: line count and two independent order-aware sums of line
-    hashes (line number and text together), so files with identical lines
-    get identical fingerprints without gathering any file into one row."""
-    h1 = F.xxhash64(F.col("line_no"), F.col("text")).cast("decimal(38,0)")
-    h2 = F.xxhash64(F.col("text"), F.col("line_no"), F.lit("second")).cast("decimal(38,0)")
-    return lines.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum(h1).alias("_h1"), F.sum(h2).alias("_h2")
-    )
-
-
-def repeats(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """``repeat_of`` per file: the earliest earlier file (by received_at,
-    then file_name) with identical lines, checked line by line."""
-    fp = files.select("file_name", "received_at").join(content_fingerprints(lines), "file_name", "left")
-    key = ["_n", "_h1", "_h2"]
-    first = fp.groupBy(*key).agg(F.min(F.struct("received_at", "file_name"))["file_name"].alias("_first"))
-    cand = fp.join(first, key, "inner").filter(F.col("_first") != F.col("file_name"))
-    # Exact check of each candidate against the group's first file only.
-    a = lines.join(cand.select("file_name", "_first", "_n"), "file_name", "inner")
-    b = lines.select(F.col("file_name").alias("_first"), "line_no", F.col("text").alias("_text_b"))
-    matched = (
-        a.join(b, ["_first", "line_no"], "inner")
-        .filter(F.col("text") == F.col("_text_b"))
-        .groupBy("file_name", "_first", "_n")
-        .agg(F.count(F.lit(1)).alias("_m"))
-        .filter(F.col("_m") == F.col("_n"))
-        .select("file_name", F.col("_first").alias("repeat_of"))
-    )
-    return files.select("file_name").join(matched, "file_name", "left")
+    none = F.lit(False)
+    flags = {name: (F.col(f"bad_{name}") if name in CHECKED_COLUMNS else none, F.col(f"na_{name}")) for name in PURCHASE_COLUMNS}
+    flags["_fields"] = F.col("bad_fields"), none
+    per_file = parse_lines(lines).groupBy("file_name").agg(
+        *[F.count_if(flag).alias(f"{kind}_{name}") for name, pair in flags.items() for kind, flag in zip(("b", "m"), pair)])
+    stack = ", ".join(f"'{name}', b_{name}, m_{name}" for name in flags)
+    return per_file.selectExpr("file_name", f"stack({len(flags)}, {stack}) AS (column_name, bad_values, missing_values)")
+
+
+def _content_sums() -> list[Column]:
+    """Two independent order-aware sums of line hashes (line number and text
+    together), equal for files with identical lines."""
+    return [F.sum(F.xxhash64(*key).cast("decimal(38,0)")).alias(name)
+            for name, key in (("sum_a", ("line_no", "text")), ("sum_b", ("text", "line_no", F.lit("second"))))]
+
+
+def repeats(summed: DataFrame, lines: DataFrame) -> DataFrame:
+    """(file_name, repeat_of) of files whose lines equal those of an earlier one
+    (by received_at, then file_name), from one row per file with ``lines`` and
+    the content sums. Equal sums are confirmed line by line against the first file."""
+    key = ["lines", "sum_a", "sum_b"]
+    summed = summed.select("file_name", "received_at", "lines", *[F.coalesce(c, F.lit(0)).alias(c) for c in key[1:]])
+    first = summed.groupBy(*key).agg(F.min(F.struct("received_at", "file_name"))["file_name"].alias("repeat_of"))
+    candidates = summed.join(first, key).filter(F.col("repeat_of") != F.col("file_name")).select("file_name", "repeat_of", "lines")
+    earlier = lines.select(F.col("file_name").alias("repeat_of"), "line_no", F.col("text").alias("earlier_text"))
+    same = (lines.join(candidates, "file_name").join(earlier, ["repeat_of", "line_no"])
+            .filter(F.col("text").eqNullSafe(F.col("earlier_text"))).groupBy("file_name").agg(F.count("*").alias("same")))
+    return candidates.join(same, "file_name", "left").filter(F.coalesce("same", F.lit(0)) == F.col("lines")).select("file_name", "repeat_of")
 
 
 def delivery_summary(files: DataFrame, lines: DataFrame) -> DataFrame:
-    kept, verdicts = clean_files(files, lines)
-    counts = kept.groupBy("file_name").agg(F.count(F.lit(1)).alias("kept_rows"))
-    out = verdicts.join(counts, "file_name", "left").join(repeats(files, lines), "file_name", "left")
-    return out.select(
-        "file_name",
-        "received_at",
-        "lines",
-        "data_lines",
-        F.col("reason").isNull().alias("accepted"),
-        F.coalesce("kept_rows", F.lit(0)).cast("long").alias("kept_rows"),
-        "repeat_of",
-    )
+    verdicts = freeze(file_verdicts(files, parse_lines(lines), *_content_sums()))
+    accepted = F.col("reason").isNull()
+    return verdicts.join(repeats(verdicts, lines), "file_name", "left").select(
+        "file_name", "received_at", "lines", "data_lines", accepted.alias("accepted"),
+        F.when(accepted, F.col("complete_rows")).otherwise(0).alias("kept_rows"), "repeat_of")
 
 
 def period_start(file_name="file_name") -> Column:
@@ -255,22 +207,11 @@ def period_start(file_name="file_name") -> Column:
 
 
 def late_rows_report(files: DataFrame, lines: DataFrame) -> DataFrame:
-    kept, verdicts = clean_files(files, lines)
-    accepted = verdicts.filter(F.col("reason").isNull()).select("file_name", "received_at")
-    start = period_start()
-    k = kept.withColumn("_start", start)
-    late = F.col("timestamp") < F.col("_start")
-    per_file = k.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("kept_rows"),
-        F.count_if(late).alias("late_rows"),
-        F.max(F.when(late, days_between(F.col("timestamp"), F.col("_start")))).alias("max_late_days"),
-    )
-    out = accepted.join(per_file, "file_name", "left").withColumn("period_start", start)
-    return out.select(
-        "file_name",
-        "period_start",
-        F.coalesce("kept_rows", F.lit(0)).cast("long").alias("kept_rows"),
-        F.coalesce("late_rows", F.lit(0)).cast("long").alias("late_rows"),
-        F.col("max_late_days").cast("double"),
-        days_between(F.col("period_start"), F.col("received_at")).alias("lag_days"),
-    )
+    """Per accepted file, the kept rows from before its period and its delay."""
+    late = is_kept() & (F.col("timestamp") < period_start())
+    verdicts = file_verdicts(files, parse_lines(lines), F.count_if(late).alias("late_rows"),
+                             F.max(F.when(late, days_between(F.col("timestamp"), period_start()))).alias("max_late_days"))
+    return verdicts.filter(F.col("reason").isNull()).select(
+        "file_name", period_start().alias("period_start"), F.col("complete_rows").alias("kept_rows"),
+        F.coalesce("late_rows", F.lit(0)).alias("late_rows"), "max_late_days",
+        days_between(period_start(), F.col("received_at")).alias("lag_days"))

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from cartlens.operators import incremental as INC
 from cartlens.operators import landing as L
-from cartlens.sources.tables import read_table, spread
-from cartlens.storage import fresh_path
+from cartlens.sources.tables import read_table
+from cartlens.storage import freeze, fresh_path
 
 
 def _inputs(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, base_dir, "landing_files"), spread(read_table(spark, base_dir, "landing_lines"))
+    return read_table(spark, base_dir, "landing_files"), read_table(spark, base_dir, "landing_lines")
 
 
 def clean_landing_files(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
@@ -34,7 +34,7 @@ def validate_header(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def validate_values(spark: SparkSession, base_dir: str) -> DataFrame:
-    return L.validate_values(spread(read_table(spark, base_dir, "landing_lines")))
+    return L.validate_values(read_table(spark, base_dir, "landing_lines"))
 
 
 def quarantine_rejected_files(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
@@ -42,8 +42,7 @@ def quarantine_rejected_files(spark: SparkSession, base_dir: str, output: str |
     quarantine folder."""
     root = (output or fresh_path(spark, "quarantine")).rstrip("/")
     files, lines = _inputs(spark, base_dir)
-    parsed = L.parse_lines(lines)
-    verdicts = L.file_verdicts(files, parsed)
+    verdicts = freeze(L.file_verdicts(files, L.parse_lines(lines)))
     L.quarantined_lines(lines, verdicts).write.mode("overwrite").parquet(f"{root}/lines")
     return verdicts.filter(F.col("reason").isNotNull()).select("file_name", "received_at", "reason", "bad_lines")
 

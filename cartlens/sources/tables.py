@@ -9,22 +9,6 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a scan at least one partition per core.
-
-    A table stored as a few large row groups is scanned by that many tasks,
-    and every narrow step after the scan would run on them alone; this is
-    worth a shuffle only before CPU-heavy steps such as parsing text lines. When the scan has fewer partitions than the cluster has
-    cores, the rows are dealt round-robin over that many partitions; a large
-    table already has many more splits than cores and is left as it is, so
-    no shuffle is added at scale."""
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """One table of a folder holding ``<name>.parquet`` per table."""
     return spark.read.parquet(table_path(base_dir, name))
