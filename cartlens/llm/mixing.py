@@ -8,7 +8,10 @@ weight (Efraimidis and Spirakis), and documents are taken by ascending key until
 target is met. The document at the border gives only the words still missing.
 
 The order of a source is never sorted as a whole. Words are summed per source and
-key range first, so only the one range that holds the border is sorted.
+key range first, so only the one range that holds the border is sorted. What is found
+out per source is written as a table of one row each: Spark sees its size and sends
+it to the documents if it is small, so that they stay where they are, and otherwise joins
+by source, splitting large ones.
 """
 
 from __future__ import annotations
@@ -66,15 +69,16 @@ def plan_mixture(sized: DataFrame) -> DataFrame:
         "*", f"if(source_size = 0, 0L, least({MOST_EPOCHS}L, floor(target / source_size))) as epochs").selectExpr(
         "source as name", "source_size", "target", "epochs", "cast(round(target) as bigint) - epochs * source_size as missing")
     summed = ranges.selectExpr("*", "sum(words) over (partition by source order by range) - words as before")
-    reached = summed.join(targets, F.col("source").eqNullSafe(F.col("name"))).where("missing > before and missing <= before + words")
+    reached = keep(summed.join(targets, F.col("source").eqNullSafe(F.col("name"))).where("missing > before and missing <= before + words")
+                   .selectExpr("name", "range as at", "missing - before as short"), "border-ranges")
     near = sized.withColumn("range", F.floor((1 - F.exp(-F.col("key"))) * RANGES)).join(
-        reached.select("name", F.col("range").alias("at"), (F.col("missing") - F.col("before")).alias("short")),
+        reached,
         F.col("source").eqNullSafe(F.col("name")) & (F.col("range") == F.col("at")))
     border = (near.groupBy("name", "key", "short").agg(F.sum("size").alias("border_size"))
               .selectExpr("*", "sum(border_size) over (partition by name order by key) - border_size as earlier")
               .where("short > earlier and short <= earlier + border_size")
               .selectExpr("name as border_name", "key as border", "short - earlier as border_words", "border_size"))
-    return targets.drop("missing").join(border, F.col("name").eqNullSafe(F.col("border_name")), "left").drop("border_name")
+    return keep(targets.drop("missing").join(border, F.col("name").eqNullSafe(F.col("border_name")), "left").drop("border_name"), "mix-plan")
 
 
 #: Words taken of a document in the incomplete round, with equal keys sharing what is missing.
