@@ -11,6 +11,7 @@ runs are the same.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,7 +24,7 @@ SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
 #: Texts are handled in slabs of about this many bytes, so temporary arrays stay small whatever the batch size.
-SLAB_BYTES = 1 << 21
+SLAB_BYTES = 1 << 19
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -51,6 +52,14 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
+def return_memory() -> None:
+    """Gives freed memory back to the system, where the C library can. Python
+    workers outlive their tasks and would keep it from those that follow."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def slabs(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """(first row, end row, bytes, offsets) of consecutive rows holding about
     ``SLAB_BYTES`` bytes; a longer text has a slab of its own. A null is an
@@ -64,6 +73,7 @@ def slabs(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
         end = min(end, len(texts))
         yield first, end, data[at[first] : at[end]], at[first : end + 1] - at[first]
         first = end
+    return_memory()
 
 
 @dataclass

@@ -82,7 +82,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def fit_languages(labelled: DataFrame) -> LanguageFilter:
     """A filter for the languages in ``lang``, from at most about
-    ``FIT_DOCUMENTS`` documents of each, chosen by a hash of their text.
+    ``FIT_DOCUMENTS`` documents of each, chosen by a hash of their text; copies count once.
 
     Rows without text or lang are ignored. At most 64 languages. What reaches the
     driver is bounded: 1 / ``LEAST_SHARE`` n-grams per language."""
@@ -95,7 +95,7 @@ def fit_languages(labelled: DataFrame) -> LanguageFilter:
     slots = np.zeros(SLOTS, kind)
     if languages:
         share = F.create_map(*(F.lit(x) for lang in languages for x in (lang, min(1.0, FIT_DOCUMENTS / sizes[lang]))))
-        chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share[F.col("lang")] * 1_000_003)
+        chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share[F.col("lang")] * 1_000_003).dropDuplicates()
         counts = chosen.mapInArrow(_count, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
         total = counts.groupBy("lang").agg(F.sum("n").alias("total"))
         for row in counts.join(total, "lang").where(F.col("n") >= LEAST_SHARE * F.col("total")).groupBy("lang").agg(

@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.llm.arrays import slabs, words
+from cartlens.llm.arrays import return_memory, slabs, words
 from cartlens.sources.tables import read_table
 from cartlens.storage import keep
 
@@ -31,11 +31,11 @@ LENGTH = 4096
 END = 2
 OPEN_WINDOWS = 64
 #: Tasks whose leftovers are packed together.
-MERGED_TASKS = 32
+MERGED_TASKS = 8
 #: Texts encoded at a time.
 TEXTS = 1000
 #: Words whose ids a task remembers.
-REMEMBERED = 2_000_000
+REMEMBERED = 500_000
 
 PIECE = "start bigint, length bigint, input_ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 
@@ -103,7 +103,9 @@ class WordTokenizer:
                 self._forget()
             found = words(data, offsets)
             hashes, where, word = np.unique(found.hashes, return_index=True, return_inverse=True)
-            new = ~np.isin(hashes, self.hashes, assume_unique=True)
+            at = np.searchsorted(self.hashes, hashes)
+            new = at == len(self.hashes)
+            new[~new] = self.hashes[at[~new]] != hashes[~new]
             if new.any():
                 raw = data.tobytes()
                 self._learn(hashes[new], [raw[a:b].decode() for a, b in zip(found.starts[where[new]].tolist(), found.ends[where[new]].tolist())])
@@ -190,7 +192,8 @@ def _merge(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Record
     batches = [b for b in batches if b.num_rows]
     if not batches:
         return
-    pieces = pa.Table.from_batches(batches).to_pylist()
+    kind, pieces = batches[0].schema.field("doc_id").type, pa.Table.from_batches(batches).to_pylist()
+    del batches
     packer, windows = Packer(length, None), []
     for piece in sorted(pieces, key=lambda p: -p["length"]):
         if full := packer.place(piece["length"], piece):
@@ -202,7 +205,9 @@ def _merge(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Record
         for p in window:
             rows.append((p["doc_id"], p["start"], p["length"], p["input_ids"], p["doc_tokens"], sequence + number, offset))
             offset += p["length"]
-        yield _batch(rows, batches[0].schema.field("doc_id").type, [])
+        yield _batch(rows, kind, [])
+    del pieces, packer, windows
+    return_memory()
 
 
 def _filled(windows: list[list[dict]], length: int) -> list[list[dict]]:
