@@ -35,7 +35,7 @@ MERGED_TASKS = 8
 #: Texts encoded at a time.
 TEXTS = 1000
 #: Words whose ids a task remembers.
-REMEMBERED = 500_000
+REMEMBERED = 750_000
 
 PIECE = "start bigint, length bigint, input_ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 
