@@ -14,13 +14,15 @@ distinct counts without keeping unbounded sets in streaming state.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartlens.functions.expressions import money_sum, present_price
 from cartlens.operators.incremental import _exists
-from cartlens.operators.landing import KEPT_COLUMNS, clean_files, quarantined_lines
+from cartlens.operators.landing import KEPT_COLUMNS, clean_files, lines_of, quarantined_lines
 
 KEPT_SCHEMA = ("file_name string, line_no bigint, user_id string, product_id string, timestamp timestamp_ntz, "
                "quantity bigint, price double")
@@ -46,21 +48,24 @@ def _daily_partials(kept: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
 
 
 def start_landing_ingest(
-    file_stream: DataFrame, lines: DataFrame, output_dir: str, checkpoint_dir: str, available_now: bool = True,
+    file_stream: DataFrame, read_lines: Callable[[], DataFrame], output_dir: str, checkpoint_dir: str, available_now: bool = True,
 ) -> StreamingQuery:
     """Clean each arriving batch of delivered files (rows of the files
     table) with its lines; append kept rows to ``<output>/clean``, rejected
     files' lines to ``<output>/quarantine`` and the daily partials of the
-    kept rows to ``<output>/daily_*``."""
+    kept rows to ``<output>/daily_*``.
+
+    ``read_lines`` is called for every batch, as a table read once would not
+    show lines delivered later. A file's lines must be there before its row."""
     root = output_dir.rstrip("/")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         files = batch.select("file_name", "received_at").dropDuplicates(["file_name"])
+        lines = lines_of(files, read_lines())
         kept, verdicts = clean_files(files, lines)
         kept = kept.persist()
         _write_batch(kept, root, "clean", batch_id)
-        _write_batch(quarantined_lines(lines.join(files.select("file_name"), "file_name", "left_semi"), verdicts),
-                     root, "quarantine", batch_id)
+        _write_batch(quarantined_lines(lines, verdicts), root, "quarantine", batch_id)
         counts, users, products = _daily_partials(kept)
         _write_batch(counts, root, "daily_counts", batch_id)
         _write_batch(users, root, "daily_users", batch_id)
