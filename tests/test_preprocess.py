@@ -11,6 +11,7 @@ import os
 import pytest
 
 from cartlens.plans import cleaning
+from cartlens.sources.csv import read_purchase_csv
 
 HEADER = "user_id,product_id,timestamp,quantity,price"
 # Made up for the test: padded and quoted ids, missing-value tokens, NaN,
@@ -78,3 +79,10 @@ def test_preprocess_rejects_unparseable_value(spark, tmp_path):
     src = _write(str(tmp_path), HEADER, [*LINES[:2], "u01,P000001,2025-03-01 09:00:00,one,5.00"])
     with pytest.raises(ValueError):
         cleaning.preprocess_transactions(spark, src, str(tmp_path / "out"))
+
+
+def test_header_in_another_case_is_refused(spark, tmp_path):
+    path = tmp_path / "delivery.csv"
+    path.write_text("USER_ID,Product_id,timestamp,quantity,price\nu1,p1,2024-01-02 03:04:05,1,2.5\n")
+    with pytest.raises(ValueError, match="header"):
+        read_purchase_csv(spark, str(path))
