@@ -9,6 +9,8 @@ second the notices that mark a document's own licence.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,7 +41,7 @@ NAMES = {
     "MPL-2.0": ["Mozilla Public License, version 2.0", "MPL-2.0"],
     "Unlicense": ["Unlicense"],
 }
-#: Whole licence texts.
+#: Whole licence texts; the longer ones are files named by identifier.
 TEXTS = {
     "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights
@@ -56,7 +58,10 @@ THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH RE
 WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR
 CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF
 CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.""",
+    **{path.stem: path.read_text(encoding="utf-8") for path in sorted((Path(__file__).parent / "license_texts").glob("*.txt"))},
 }
+#: Where the terms end; what follows explains how to apply them and is often left out.
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 #: Pattern and replacement of each step to canonical form, in order. Lines stay apart.
 CANONICAL = [
     (r"(?m)^[^\p{L}\n]*(?:copyright(?: \(c\))?|\(c\)|©)[^\p{L}\p{N}\n]*\p{N}{4}.*$|^[^\p{L}\n]*all rights reserved\W*$", ""),
@@ -86,6 +91,7 @@ def digest(text: Column) -> Column:
 def known_licenses(spark: SparkSession) -> DataFrame:
     """(license, digest) of the built-in texts and notices, a fixed few hundred rows."""
     rows = [(spdx, text) for spdx, text in TEXTS.items()]
+    rows += [(spdx, text[:text.index(END_OF_TERMS)] + end) for spdx, text in TEXTS.items() if END_OF_TERMS in text for end in (END_OF_TERMS, "")]
     rows += [(spdx, start + name) for spdx, names in NAMES.items() for name in names for start in ("Licensed under the ", "")]
     rows += [(spdx, f"SPDX-License-Identifier: {spdx}") for spdx in NAMES]
     return license_digests(spark.createDataFrame(rows, "license string, text string"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from cartlens.llm import licenses as L
@@ -33,3 +35,14 @@ def test_empty_table_and_repeated_rows(spark, documents):
     known = L.known_licenses(spark)
     assert [r.license for r in L.scan_licenses(docs, known).collect()] == ["MIT"] * 3
     assert L.scan_licenses(docs.where("false"), known).count() == 0
+
+
+def test_whole_texts_of_longer_licenses(spark, documents):
+    names = ["0BSD", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "BSL-1.0", "CC-BY-SA-4.0", "CC0-1.0", "EPL-2.0", "GPL-2.0", "GPL-3.0",
+             "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "Unlicense"]
+    folder = Path(L.__file__).parent / "license_texts"
+    texts = [(folder / f"{name}.txt").read_text(encoding="utf-8") for name in names]
+    terms = texts[1][:texts[1].index("APPENDIX")]
+    docs = documents([*enumerate(texts), (len(names), terms)])
+    got = {r.doc_id: r.license for r in L.scan_licenses(docs, L.known_licenses(spark)).collect()}
+    assert got == dict(enumerate([*names, "Apache-2.0"]))
