@@ -9,6 +9,7 @@ second the notices that mark a document's own licence.
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -62,9 +63,19 @@ CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION W
 }
 #: Where the terms end; what follows explains how to apply them and is often left out.
 END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+#: Titles that usually stand before a text that has none of its own, besides the names in notices.
+TITLES = {
+    "0BSD": ["Zero-Clause BSD", "BSD Zero Clause License (0BSD)"],
+    "BSD-2-Clause": ["2-Clause BSD License", 'BSD 2-Clause "Simplified" License'],
+    "BSD-3-Clause": ["3-Clause BSD License", 'BSD 3-Clause "New" or "Revised" License'],
+    "BSL-1.0": ["Boost Software License - Version 1.0 - August 17th, 2003"],
+    "ISC": ["ISC License (ISC)"],
+    "MIT": ["MIT License (MIT)"],
+    "Unlicense": ["Unlicense (Public Domain)"],
+}
 #: Pattern and replacement of each step to canonical form, in order. Lines stay apart.
 CANONICAL = [
-    (r"(?m)^[^\p{L}\n]*(?:copyright(?: \(c\))?|\(c\)|©)[^\p{L}\p{N}\n]*\p{N}{4}.*$|^[^\p{L}\n]*all rights reserved\W*$", ""),
+    (r"(?m)^[^\p{L}\n]*(?:copyright (?:\(c\)|©)|(?:copyright|\(c\)|©)[^\p{L}\p{N}\n]*(?:\p{N}{4}|yyyy)).*$|^[^\p{L}\n]*all rights reserved\W*$", ""),
     (r"https?://(?:www\.)?", ""),
     (r"[^\p{L}\p{N}\n]+", " "),
     (r"\blicence", "license"),
@@ -88,10 +99,18 @@ def digest(text: Column) -> Column:
     return F.md5(F.trim(F.regexp_replace(text, r"\s+", " ")))
 
 
+def wordings(text: str) -> set[str]:
+    """A short licence text with and without numbers on its conditions, and with either word for the copyright holder."""
+    return {re.sub(r"COPYRIGHT (?:HOLDER|OWNER) OR", f"COPYRIGHT {holder} OR", t)
+            for t in (text, re.sub(r"(?m)^ *[0-9]\. ", "", text)) for holder in ("HOLDER", "OWNER")}
+
+
 def known_licenses(spark: SparkSession) -> DataFrame:
     """(license, digest) of the built-in texts and notices, a fixed few hundred rows."""
     rows = [(spdx, text) for spdx, text in TEXTS.items()]
     rows += [(spdx, text[:text.index(END_OF_TERMS)] + end) for spdx, text in TEXTS.items() if END_OF_TERMS in text for end in (END_OF_TERMS, "")]
+    rows += [(spdx, f"{title}\n{text}") for spdx, titles in TITLES.items() for text in wordings(TEXTS[spdx])
+             for title in ["", *(start + name for name in NAMES[spdx] + titles for start in ("The ", ""))]]
     rows += [(spdx, start + name) for spdx, names in NAMES.items() for name in names for start in ("Licensed under the ", "")]
     rows += [(spdx, f"SPDX-License-Identifier: {spdx}") for spdx in NAMES]
     return license_digests(spark.createDataFrame(rows, "license string, text string"))

@@ -43,6 +43,18 @@ def test_whole_texts_of_longer_licenses(spark, documents):
     folder = Path(L.__file__).parent / "license_texts"
     texts = [(folder / f"{name}.txt").read_text(encoding="utf-8") for name in names]
     terms = texts[1][:texts[1].index("APPENDIX")]
-    docs = documents([*enumerate(texts), (len(names), terms)])
+    bullets = texts[3].replace("1. ", "* ").replace("2. ", "* ").replace("3. ", "* ").replace("COPYRIGHT HOLDER OR", "COPYRIGHT OWNER OR")
+    docs = documents([*enumerate(texts), (len(names), terms), (len(names) + 1, bullets)])
     got = {r.doc_id: r.license for r in L.scan_licenses(docs, L.known_licenses(spark)).collect()}
-    assert got == dict(enumerate([*names, "Apache-2.0"]))
+    assert got == dict(enumerate([*names, "Apache-2.0", "BSD-3-Clause"]))
+
+
+def test_license_files_with_title_and_copyright_line(spark, documents):
+    texts = {
+        "MIT": "MIT License\n\nCopyright (c) 2019 Someone\n\n" + L.TEXTS["MIT"],
+        "ISC": "The ISC License\n\nCopyright (c) Some Contributors\n\n" + L.TEXTS["ISC"],
+        "BSD-3-Clause": "BSD 3-Clause License\n\nCopyright (c) 2019, Someone\nAll rights reserved.\n\n" + L.TEXTS["BSD-3-Clause"],
+        "Apache-2.0": L.TEXTS["Apache-2.0"].replace("[yyyy] [name of copyright owner]", "2019 Someone"),
+    }
+    got = L.scan_licenses(documents(list(enumerate(texts.values()))), L.known_licenses(spark)).collect()
+    assert {r.doc_id: r.license for r in got} == dict(enumerate(texts))
