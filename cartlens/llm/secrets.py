@@ -57,6 +57,14 @@ def marginal_bytes(candidate: str, before: str, after: str) -> int:
     return len(compressor.compress(candidate.encode())) - len(compressor.compress(b""))
 
 
+def surroundings(text: str, start: int, end: int) -> tuple[str, str]:
+    """What stands before and after a candidate, with its other copies blanked: a key that is repeated is still a key."""
+    copy = text[start:end].strip("+/_=.~-")
+    reach = SURROUNDINGS + end - start
+    before, after = (part.replace(copy, " " * len(copy)) for part in (text[max(0, start - reach) : start], text[end : end + reach]))
+    return before[-SURROUNDINGS:], after[:SURROUNDINGS]
+
+
 def find_spans(text: str, kinds: set[str]) -> list[tuple[int, str, int, int]]:
     """(start, kind, end, start of the part to hide) of all secrets, in order of start and kind."""
     found = []
@@ -70,7 +78,7 @@ def find_spans(text: str, kinds: set[str]) -> list[tuple[int, str, int, int]]:
             value = m[1]
             if any(a < end and start < b for a, _, b, _ in fixed) or not (re.search("[0-9]", value) and re.search("[A-Za-z]", value)):
                 continue
-            if marginal_bytes(value, text[max(0, start - SURROUNDINGS) : start], text[end : end + SURROUNDINGS]) >= NOVELTY * len(value):
+            if marginal_bytes(value, *surroundings(text, start, end)) >= NOVELTY * len(value):
                 found.append((start, "novel", end, start))
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[1])))
 

@@ -40,7 +40,16 @@ def test_novel_strings(documents):
     got = {r.doc_id: r for r in S.scan_secrets(documents(list(enumerate(texts)))).collect()}
     assert [(s.kind, s.start, s.end) for s in got[0].secrets] == [("novel", 16, 40)]
     assert got[0].redacted == "the private key [novel] was leaked"
-    assert not got[1].secrets and not got[2].secrets and not [s for s in got[3].secrets if s.kind == "novel"]
+    assert [(s.kind, s.start, s.end) for s in got[1].secrets] == [("novel", 43, 67)]
+    assert not got[2].secrets and not [s for s in got[3].secrets if s.kind == "novel"]
+
+
+def test_repeated_keys_are_found_at_every_place(documents):
+    key = "Zk3vQ9xL2mN8pR5tW7yB4cF6"
+    texts = [f"[a]\nprivate_key = {key}\n[b]\nprivate_key = {key}\n", f"The private key {key}. Again, private key {key} " + "and more words " * 200,
+             f"private_key = {key}\n" + "x" * 1975 + f" private_key = {key}"]
+    for r in S.scan_secrets(documents(list(enumerate(texts)))).collect():
+        assert [s.kind for s in r.secrets] == ["novel"] * 2 and key not in r.redacted, r.doc_id
 
 
 def test_redaction_keeps_the_rest(documents):
