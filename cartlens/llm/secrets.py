@@ -4,13 +4,17 @@ Patterns find assignments to names such as ``password``, access key ids and long
 hexadecimal strings. Beyond those, each string that follows a sensitive word is
 compressed with zstandard, primed with the surrounding text and a list of common
 identifiers. Names, paths and words seen nearby shrink to a few bytes; a random key
-keeps its length. Strings that keep most of it are reported as ``novel``.
+needs as much as any random string of its length and alphabet. Strings that need most
+of that are reported as ``novel``.
 """
 
 from __future__ import annotations
 
+import random
 import re
+import string
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -39,7 +43,7 @@ _WORTH = {
 }
 #: Characters on either side of a candidate that prime the compressor.
 SURROUNDINGS = 2000
-#: Least share of its bytes that a novel string keeps.
+#: Least size of a novel string, as a share of what a random one of its length and alphabet needs.
 NOVELTY = 0.8
 IDENTIFIERS = (
     "access_token refresh_token client_id client_secret authorization_code session_id private_key public_key "
@@ -57,6 +61,24 @@ def marginal_bytes(candidate: str, before: str, after: str) -> int:
     return len(compressor.compress(candidate.encode())) - len(compressor.compress(b""))
 
 
+def alphabet(value: str) -> str:
+    """The characters that a key like this one is drawn from: hexadecimal digits of one case, or all
+    digits, small and capital letters if it has any of them, and its own punctuation."""
+    plain = re.sub("[+/_=.~-]", "", value)
+    for digits in ("0123456789abcdef", "0123456789ABCDEF"):
+        if set(plain) <= set(digits):
+            break
+    else:
+        digits = "".join(kind for kind in (string.digits, string.ascii_lowercase, string.ascii_uppercase) if set(kind) & set(plain))
+    return digits + "".join(sorted(set(value) - set(plain)))
+
+
+@lru_cache(maxsize=10_000)
+def random_bytes(length: int, letters: str) -> int:
+    """Bytes that a random string adds when compressed."""
+    return marginal_bytes("".join(random.Random(length).choices(letters, k=length)), "", "")
+
+
 def surroundings(text: str, start: int, end: int) -> tuple[str, str]:
     """What stands before and after a candidate, with its other copies blanked: a key that is repeated is still a key."""
     copy = text[start:end].strip("+/_=.~-")
@@ -78,7 +100,7 @@ def find_spans(text: str, kinds: set[str]) -> list[tuple[int, str, int, int]]:
             value = m[1]
             if any(a < end and start < b for a, _, b, _ in fixed) or not (re.search("[0-9]", value) and re.search("[A-Za-z]", value)):
                 continue
-            if marginal_bytes(value, *surroundings(text, start, end)) >= NOVELTY * len(value):
+            if marginal_bytes(value, *surroundings(text, start, end)) >= NOVELTY * random_bytes(len(value), alphabet(value)):
                 found.append((start, "novel", end, start))
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[1])))
 

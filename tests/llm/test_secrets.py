@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import string
 
 from pyspark.sql import functions as F
 
@@ -52,6 +53,16 @@ def test_repeated_keys_are_found_at_every_place(documents):
         assert [s.kind for s in r.secrets] == ["novel"] * 2 and key not in r.redacted, r.doc_id
 
 
+def test_keys_of_small_alphabets(documents):
+    rng = random.Random(3)
+    made = lambda letters, n: "".join(rng.choices(letters, k=n))
+    base64 = string.ascii_letters + string.digits + "+/"
+    keys = [made("0123456789ABCDEF", n) for n in (32, 64, 64, 128, 512)] + ["MII" + made(base64, n) for n in (800, 1600, 3200)]
+    texts = [f"Some words before.\nprivate_key = {key}\nSome words after." for key in keys] + ["private_key = " + "0123456789ABCDEF" * 8]
+    got = {r.doc_id: r.redacted for r in S.scan_secrets(documents(list(enumerate(texts)))).collect()}
+    assert got == {**{i: "Some words before.\nprivate_key = [novel]\nSome words after." for i in range(len(keys))}, len(keys): None}
+
+
 def test_redaction_keeps_the_rest(documents):
     text = 'a token = "0123456789abcdef01234567" b'
     row = S.scan_secrets(documents([(1, text)])).first()
