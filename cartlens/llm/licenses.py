@@ -63,6 +63,8 @@ CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION W
 }
 #: Where the terms end; what follows explains how to apply them and is often left out.
 END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+#: The canonical line that reserves all rights, and what it is reported as.
+RESERVED, PROPRIETARY = "all rights reserved", "proprietary"
 #: Titles that usually stand before a text that has none of its own, besides the names in notices.
 TITLES = {
     "0BSD": ["Zero-Clause BSD", "BSD Zero Clause License (0BSD)"],
@@ -75,7 +77,7 @@ TITLES = {
 }
 #: Pattern and replacement of each step to canonical form, in order. Lines stay apart.
 CANONICAL = [
-    (r"(?m)^[^\p{L}\n]*(?:copyright (?:\(c\)|©)|(?:copyright|\(c\)|©)[^\p{L}\p{N}\n]*(?:\p{N}{4}|yyyy)).*$|^[^\p{L}\n]*all rights reserved\W*$", ""),
+    (r"(?m)^[^\p{L}\n]*(?:copyright (?:\(c\)|©)|(?:copyright|\(c\)|©)[^\p{L}\p{N}\n]*(?:\p{N}{4}|yyyy)).*$|^[^\p{L}\n]*(all rights reserved)\W*$", "$1"),
     (r"https?://(?:www\.)?", ""),
     (r"[^\p{L}\p{N}\n]+", " "),
     (r"\blicence", "license"),
@@ -95,8 +97,8 @@ def canonical(text: Column) -> Column:
 
 
 def digest(text: Column) -> Column:
-    """Digest of a canonical text, whatever its line breaks."""
-    return F.md5(F.trim(F.regexp_replace(text, r"\s+", " ")))
+    """Digest of a canonical text, whatever its line breaks and lines that reserve all rights."""
+    return F.md5(F.trim(F.regexp_replace(F.concat(F.lit("\n"), text), rf"(?m)\s++(?:^{RESERVED}$\s*+)*", " ")))
 
 
 def wordings(text: str) -> set[str]:
@@ -113,7 +115,8 @@ def known_licenses(spark: SparkSession) -> DataFrame:
              for title in ["", *(start + name for name in NAMES[spdx] + titles for start in ("The ", ""))]]
     rows += [(spdx, start + name) for spdx, names in NAMES.items() for name in names for start in ("Licensed under the ", "")]
     rows += [(spdx, f"SPDX-License-Identifier: {spdx}") for spdx in NAMES]
-    return license_digests(spark.createDataFrame(rows, "license string, text string"))
+    reserved = spark.range(1).select(F.lit(PROPRIETARY).alias("license"), F.md5(F.lit(RESERVED)).alias("digest"))
+    return license_digests(spark.createDataFrame(rows, "license string, text string")).select("license", "digest").union(reserved)
 
 
 def license_digests(licenses: DataFrame) -> DataFrame:
@@ -123,7 +126,8 @@ def license_digests(licenses: DataFrame) -> DataFrame:
 
 def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     """One row per input row: doc_id, text_digest, license (the whole text is
-    this licence, else null) and notices (licences that single lines name, sorted).
+    this licence, else null) and notices (licences that single lines name, sorted;
+    proprietary if a line reserves all rights and the whole text is no licence).
 
     A null text, or one without letters and digits, has no licence. Columns other than
     doc_id and text are ignored."""
@@ -134,9 +138,11 @@ def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
         F.array(F.struct(F.lit(True).alias("whole"), F.col("text_digest").alias("digest"))),
         F.transform(F.array_distinct("lines"), lambda line: F.struct(F.lit(False).alias("whole"), F.md5(line).alias("digest"))))).alias("part"))
     found = looked_up.join(known.where(F.col("digest") != empty), F.col("part.digest") == F.col("digest"), "left")
+    reserved = F.array_contains("notices", PROPRIETARY) & F.col("license").isNotNull()
     return (found.groupBy("row", "doc_id", "text_digest")
             .agg(F.max(F.when(F.col("part.whole"), F.col("license"))).alias("license"),
-                 F.sort_array(F.collect_set(F.when(~F.col("part.whole"), F.col("license")))).alias("notices")).drop("row"))
+                 F.sort_array(F.collect_set(F.when(~F.col("part.whole"), F.col("license")))).alias("notices"))
+            .withColumn("notices", F.when(reserved, F.array_remove("notices", PROPRIETARY)).otherwise(F.col("notices"))).drop("row"))
 
 
 def find_licenses(spark: SparkSession, tables: str) -> DataFrame:

@@ -58,3 +58,11 @@ def test_license_files_with_title_and_copyright_line(spark, documents):
     }
     got = L.scan_licenses(documents(list(enumerate(texts.values()))), L.known_licenses(spark)).collect()
     assert {r.doc_id: r.license for r in got} == dict(enumerate(texts))
+
+
+def test_reserved_rights(spark, documents):
+    mit = "Copyright (c) 2019 Someone\nAll rights reserved.\n" + L.TEXTS["MIT"]
+    docs = documents([(1, "Some words.\n  All Rights Reserved.\n\nMore."), (2, "Some words.\n\nMore."), (3, mit), (4, "All rights reserved.")])
+    got = {r.doc_id: r for r in L.scan_licenses(docs, L.known_licenses(spark)).collect()}
+    assert {i: (r.license, r.notices) for i, r in got.items()} == {1: (None, ["proprietary"]), 2: (None, []), 3: ("MIT", []), 4: (None, ["proprietary"])}
+    assert got[1].text_digest == got[2].text_digest
