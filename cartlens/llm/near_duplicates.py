@@ -10,7 +10,7 @@ similarity of 0.75 or more; a group is everything reachable over links.
    copies cost one row.
 3. Within each band key that several classes share, signatures are compared by
    counting equal 4-bit fields. Fields also agree by chance, one time in 16,
-   which the estimate corrects. Classes whose estimate lies within four
+   which the estimate corrects. Classes whose estimate lies within five
    standard errors of the threshold or above form a candidate cluster.
 4. Each cluster is settled on the full sets: from any document all linked ones
    still unplaced are taken up, then those linked with them. Every document is
@@ -18,7 +18,8 @@ similarity of 0.75 or more; a group is everything reachable over links.
 
 A large band key or cluster is dealt to tasks as pairs of blocks, so that any
 two members meet in one task and no task holds an unbounded group. At
-similarity 0.75 two documents share no band key once in 200,000 cases.
+similarity 0.75 two documents share no band key once in 190,000 cases, and their
+signatures differ too much once in 480,000: together one link in 137,000 is lost.
 """
 
 from __future__ import annotations
@@ -46,7 +47,7 @@ BLOCK = 1000
 _FACTORS = np.random.default_rng(75).integers(1, 1 << 63, MINIMA, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _ERROR = (SIMILARITY * (1 - SIMILARITY) / MINIMA) ** 0.5
 #: Equal fields of two signatures needed for a candidate.
-_LEAST_EQUAL = int(MINIMA * (1 / 16 + 15 / 16 * (SIMILARITY - 4 * _ERROR)))
+_LEAST_EQUAL = int(MINIMA * (1 / 16 + 15 / 16 * (SIMILARITY - 5 * _ERROR)))
 
 
 def _digests(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 
@@ -74,3 +75,11 @@ def test_empty_table_repeated_rows_and_extra_columns(documents):
     docs = documents(rows).withColumn("band", F.lit(1)).withColumn("set_id", F.lit("x"))
     got = sorted(map(tuple, near_duplicates.near_duplicate_groups(docs).collect()), key=str)
     assert got == sorted([(5, 2, 5, True), (5, 2, 5, True), (None, 2, 5, False), (None, 1, None, True), (7, 0, 7, True)], key=str)
+
+
+def test_few_links_at_the_threshold_are_lost():
+    equal = 1 / 16 + 15 / 16 * near_duplicates.SIMILARITY
+    n = near_duplicates.MINIMA
+    by_signature = sum(math.comb(n, k) * equal**k * (1 - equal) ** (n - k) for k in range(near_duplicates._LEAST_EQUAL))
+    by_bands = (1 - near_duplicates.SIMILARITY**near_duplicates.BAND) ** (n // near_duplicates.BAND)
+    assert by_signature + by_bands < 1 / 137_000
