@@ -82,9 +82,9 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 keys = mix(keys + minima[:, k::BAND] + np.arange(MINIMA // BAND, dtype=np.uint64))
             of = np.cumsum(np.concatenate([[0], np.where(full, keys.shape[1], 0)]), dtype=np.int32)
             yield pa.RecordBatch.from_arrays([
-                batch["doc_id"].slice(first, end - first), pa.array(np.diff(bounds)), _binary(_digests(values, bounds)),
+                batch["doc_id"].slice(first, end - first), batch["text_digest"].slice(first, end - first), pa.array(np.diff(bounds)), _binary(_digests(values, bounds)),
                 pa.ListArray.from_arrays(of, pa.array(keys[full].ravel().view(np.int64))),
-                _binary(low[:, ::2] << 4 | low[:, 1::2])], ["doc_id", "n_shingles", "set_id", "bands", "signature"])
+                _binary(low[:, ::2] << 4 | low[:, 1::2])], ["doc_id", "text_digest", "n_shingles", "set_id", "bands", "signature"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,7 +168,7 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array([a for a, _ in ties], pa.binary()), pa.array([b for _, b in ties], pa.binary())], ["a", "b"])
 
 
-def near_duplicate_groups(docs: DataFrame) -> DataFrame:
+def grouped_texts(docs: DataFrame) -> DataFrame:
     """One row per input row: doc_id, n_shingles, component_id (the smallest
     doc_id reachable over links, itself included) and kept (whether that is
     its own).
@@ -177,9 +177,12 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     nothing. Rows that repeat a doc_id belong to the groups of all its texts'
     sets by text: each row gets the group of its own text. A null doc_id takes
     part in links, is never the smallest unless its group has no other, and
-    then is kept. Columns other than doc_id and text are ignored."""
-    rows = keep(docs.select("doc_id", "text").mapInArrow(_signatures, docs.select("doc_id").schema.simpleString()[7:-1]
-                + ", n_shingles bigint, set_id binary, bands array<bigint>, signature binary"), "signatures")
+    then is kept. Columns other than doc_id and text are ignored.
+
+    Two more columns tell apart rows that share a doc_id: text_digest (the MD5
+    of the text) and group_id (equal within a group only; null without shingles)."""
+    rows = keep(docs.select("doc_id", "text", F.md5("text").alias("text_digest")).mapInArrow(_signatures, docs.select("doc_id").schema.simpleString()[7:-1]
+                + ", text_digest string, n_shingles bigint, set_id binary, bands array<bigint>, signature binary"), "signatures")
     classes = rows.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
     members = rows.where("n_shingles > 0").select("set_id", F.explode("bands").alias("band")).distinct()
     shared = in_blocks(members, "band", "set_id", BLOCK)
@@ -195,10 +198,17 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     groups = connected_components(links).withColumnsRenamed({"node": "set_id", "component": "group_id"})
     smallest = groups.join(classes, "set_id").groupBy("group_id").agg(F.min("first_id").alias("smallest"))
     named = (classes.join(groups.join(smallest, "group_id"), "set_id", "left")
-             .select("set_id", F.when(F.col("group_id").isNull(), F.col("first_id")).otherwise(F.col("smallest")).alias("class_id")))
+             .select("set_id", F.when(F.col("group_id").isNull(), F.col("first_id")).otherwise(F.col("smallest")).alias("class_id"),
+                     F.coalesce("group_id", "set_id").alias("group_id")))
     component = F.when(F.col("n_shingles") > 0, F.col("class_id")).otherwise(F.col("doc_id"))
-    return (rows.select("doc_id", "n_shingles", "set_id").join(named, "set_id", "left")
-            .select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept")))
+    return (rows.select("doc_id", "text_digest", "n_shingles", "set_id").join(named, "set_id", "left")
+            .select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"),
+                    "text_digest", F.when(F.col("n_shingles") > 0, F.col("group_id")).alias("group_id")))
+
+
+def near_duplicate_groups(docs: DataFrame) -> DataFrame:
+    """The columns of grouped_texts that name documents: doc_id, n_shingles, component_id and kept."""
+    return grouped_texts(docs).select("doc_id", "n_shingles", "component_id", "kept")
 
 
 def find_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:

@@ -27,9 +27,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """One document of each near-duplicate group, the one with the smallest doc_id."""
-    kept = near_duplicates.near_duplicate_groups(docs).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi").dropDuplicates(["doc_id", "text"])
+    """One document of each near-duplicate group, the one with the smallest doc_id; if
+    several texts of the group have that doc_id, the one with the smallest digest."""
+    group = F.coalesce(F.hex("group_id"), "text_digest")
+    kept = (near_duplicates.grouped_texts(docs).where("kept").groupBy(F.col("doc_id").alias("kept_id"), group.alias("group"))
+            .agg(F.min("text_digest").alias("kept_digest")))
+    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & F.md5("text").eqNullSafe(F.col("kept_digest"))
+    return docs.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
