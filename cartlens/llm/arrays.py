@@ -87,8 +87,9 @@ class Words:
     bounds: np.ndarray
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> Words:
-    solid = ~SPACE[data]
+def words(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = SPACE) -> Words:
+    """The words of a slab; ``between`` says for each byte value whether it separates words."""
+    solid = ~between[data]
     n = len(data)
     edge = np.zeros(n + 1, bool)
     edge[offsets] = True
