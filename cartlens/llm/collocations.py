@@ -6,11 +6,14 @@ of three: it leads from its first two words to its last two and weighs as much a
 the run is frequent. A piece of text that ends gives its last words a shorter run
 that leads nowhere.
 
-1. Each word of the corpus starts one run. Runs are counted once, combined within
-   each task first, so a frequent one costs a row per task.
-2. All shorter counts are flows: a phrase is as frequent as all runs that begin
-   with it, those cut short by the end of a piece included. No second pass over
-   the texts counts them.
+1. Each word of the corpus starts one run as long as a node. Runs are counted once,
+   combined within each task first, so a frequent one costs a row per task. All
+   shorter counts are flows: a phrase is as frequent as all runs that begin with it,
+   those cut short by the end of a piece included.
+2. An edge is never more frequent than the nodes at its ends. Edges are counted only
+   where a filter of fixed size has both nodes, which leaves out most of the runs
+   that occur once. The filter lets some rare nodes pass, and their edges fall to
+   the count, so it never changes a result.
 3. Where everything that enters a node leaves it over one edge, both edges belong
    to one unary path. Paths are compacted by doubling steps and say how long the
    fixed expression is in which a phrase always stands.
@@ -30,12 +33,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartlens.llm.arrays import LOWER, slabs, words
+from cartlens.llm.arrays import LOWER, slabs, windows, words
 from cartlens.sources.tables import read_table
 from cartlens.storage import keep
 
 #: Stands for a missing language.
 UNKNOWN = "und"
+#: Size of the filter of frequent nodes, 16 MB whatever the size of the corpus. Results don't depend on it.
+FILTER_BITS = 1 << 27
 #: Runs that are handed to Spark at a time.
 _BLOCK = 1 << 17
 #: Tasks that share the ranking of one language.
@@ -54,42 +59,75 @@ def _texts(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Arra
     return pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(at.astype(np.int64)), pa.py_buffer(taken)]).cast(pa.string())
 
 
-def _runs(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """The run of up to ``size`` words that starts at each word, cut at the end of its piece."""
+def _holds(filter_bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    place = hashes % np.uint64(8 * len(filter_bits))
+    return (filter_bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
+def _runs(batches: Iterator[pa.RecordBatch], size: int, nodes: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
+    """The run of up to ``size`` words that starts at each word, cut at the end of its piece. With a
+    filter of nodes, only whole runs whose first and last ``size - 1`` words are in it."""
     for batch in batches:
         for first, end, data, offsets in slabs(batch["text"]):
-            found = words(data, offsets, _BETWEEN)
+            found = words(LOWER[data], offsets, _BETWEEN)
             n = len(found.starts)
             text = np.repeat(np.arange(end - first), np.diff(found.bounds))
             piece = np.concatenate([[0], np.cumsum(_BREAK[data])])[found.starts] + text
-            last = np.minimum(np.arange(n) + size, np.searchsorted(piece, piece, "right")) - 1
+            wanted = np.arange(n)
+            last = np.minimum(wanted + size, np.searchsorted(piece, piece, "right")) - 1
+            if nodes is not None:
+                known = _holds(nodes, windows(found.hashes, size - 1))
+                wanted = np.flatnonzero((last == wanted + size - 1)[: len(known) - 1] & known[:-1] & known[1:]) if len(known) else wanted[:0]
             # All words again, with one space after each.
             lengths = found.ends - found.starts + 1
             at = np.cumsum(lengths) - lengths
             joined = np.append(LOWER[data], np.uint8(0))[np.arange(lengths.sum()) + np.repeat(found.starts - at, lengths)]
             joined[at + lengths - 1] = ord(" ")
             lang = batch["lang"].slice(first, end - first)
-            for a in range(0, n, _BLOCK):
-                part = slice(a, a + _BLOCK)
+            for a in range(0, len(wanted), _BLOCK):
+                part = wanted[a : a + _BLOCK]
                 yield pa.RecordBatch.from_arrays([lang.take(pa.array(text[part])), _texts(joined, at[part], (at + lengths - 1)[last[part]] - at[part])], ["lang", "run"])
 
 
+def _places(batches: Iterator[pa.RecordBatch], size: int, filter_bits: int) -> Iterator[pa.RecordBatch]:
+    """The place of each phrase of ``size`` words in the filter of nodes."""
+    for batch in batches:
+        for _, _, data, offsets in slabs(batch["phrase"]):
+            place = windows(words(data, offsets, _BETWEEN).hashes, size)[::size] % np.uint64(filter_bits)
+            yield pa.RecordBatch.from_arrays([pa.array(place.astype(np.int64))], ["place"])
+
+
+def _node_filter(nodes: DataFrame, size: int, filter_bits: int) -> np.ndarray:
+    """A set of phrases as ``filter_bits`` bits. Some other phrases seem to be in it, but none of its own is missed."""
+    places = nodes.select("phrase").mapInArrow(lambda b: _places(b, size, filter_bits), "place bigint")
+    pieces = places.groupBy(F.expr("place div 32768").alias("piece")).agg(F.bitmap_construct_agg(F.expr("place % 32768")).alias("bits"))
+    out = np.zeros((filter_bits // 32768, 4096), np.uint8)
+    for row in pieces.toLocalIterator():
+        out[row.piece] = np.frombuffer(row.bits, np.uint8)
+    return out.ravel()
+
+
 def _part(phrase: str, first: Column | int, length: Column | int) -> Column:
     return F.array_join(F.slice(F.split(phrase, " "), first, length), " ")
 
 
-def phrase_counts(docs: DataFrame, max_words: int, least: int) -> DataFrame:
+def phrase_counts(docs: DataFrame, max_words: int, least: int, filter_bits: int = FILTER_BITS) -> DataFrame:
     """(lang, phrase, n_words, n) for every phrase of up to ``max_words`` words that occurs ``least`` times. The
     phrase without words counts all words of the language."""
-    runs = docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), "text").mapInArrow(lambda b: _runs(b, max_words), "lang string, run string")
-    edges = runs.groupBy("lang", "run").count()
-    beginnings = [F.lit("")] + [F.substring_index("run", " ", k) for k in range(1, max_words)]
-    size = F.length("run") - F.length(F.translate("run", " ", "")) + 1
-    # A run shorter than k words has no beginning of k words. Whole runs are counted already.
-    flows = F.array(*[F.when(size >= k, b) for k, b in enumerate(beginnings)], F.when((size == max_words) & (F.col("count") >= least), F.col("run")))
-    counts = (edges.select("lang", F.explode(flows).alias("phrase"), "count").where("phrase is not null")
-              .groupBy("lang", "phrase").agg(F.sum("count").alias("n")).where(F.col("n") >= least))
-    return counts.select("lang", "phrase", F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " "))).alias("n_words"), "n")
+    texts, size = docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), "text"), max_words - 1
+    runs = texts.mapInArrow(lambda b: _runs(b, size), "lang string, run string").groupBy("lang", "run").count()
+    beginning = [F.lit(""), *[F.substring_index("run", " ", k) for k in range(1, size)]]
+    # A run that is longer than its beginning of k words has more than k words. Whole runs are counted already.
+    flows = [F.when(F.length("run") > F.length(beginning[k - 1]) if k else F.lit(True), beginning[k]) for k in range(size)]
+    whole = F.when((F.length("run") > F.length(beginning[-1])) & (F.col("count") >= least), F.col("run"))
+    shorter = (runs.select("lang", F.explode(F.array(*flows, whole)).alias("phrase"), "count").where("phrase is not null")
+               .groupBy("lang", "phrase").agg(F.sum("count").alias("n")).where(F.col("n") >= least))
+    n_words = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))
+    shorter = keep(shorter.select("lang", "phrase", n_words.alias("n_words"), "n"), "shorter-phrases")
+
+    nodes = _node_filter(shorter.where(F.col("n_words") == size), size, filter_bits)
+    edges = texts.mapInArrow(lambda b: _runs(b, max_words, nodes), "lang string, run string").groupBy("lang", "run").agg(F.count("*").alias("n"))
+    return shorter.unionByName(edges.where(F.col("n") >= least).select("lang", F.col("run").alias("phrase"), F.lit(max_words).alias("n_words"), "n"))
 
 
 def path_lengths(counts: DataFrame, max_words: int) -> DataFrame:

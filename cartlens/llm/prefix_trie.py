@@ -130,11 +130,11 @@ def _subtree_sums(shard: pa.Table) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([digests, pa.array(children), pa.array(leaves), pa.array(saved)], ["node", "n_children", "n_leaves", "saved_tokens"])
 
 
-def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Works on about ``SHARD_TURNS`` rows at a time, cut between conversations."""
+def _shards(batches: Iterator[pa.RecordBatch], size_limit: int) -> Iterator[pa.RecordBatch]:
+    """Works on about ``size_limit`` rows at a time, cut between conversations."""
     held, size = [], 0
     for batch in batches:
-        if size >= SHARD_TURNS and batch.num_rows:
+        if size >= size_limit and batch.num_rows:
             # The paths of a conversation begin at depth 0.
             starts = np.flatnonzero(batch["depth"].to_numpy() == 0)
             if len(starts):
@@ -174,7 +174,7 @@ def conversation_paths(turns: DataFrame, conversations: DataFrame | None = None)
     return keep(ordered.select("conv_id", "digest", "words").mapInArrow(_paths, _PATH), "conversation-paths")
 
 
-def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, shard_turns: int = SHARD_TURNS) -> DataFrame:
     """One row per node:
 
     - conv_id (its smallest member) and depth, which together name the node, and parent_conv_id (null for the root),
@@ -196,7 +196,7 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
     owners = (paths.select("conv_id", "depth", "node", "parent").join(nodes.select("conv_id").distinct(), "conv_id", "left_semi")
               .join(facts, ["conv_id", "depth"], "left"))
     sums = (owners.repartition("conv_id").sortWithinPartitions("conv_id", "depth").select("depth", "node", "parent", "leaf", "saved")
-            .mapInArrow(_shards, "node binary, n_children bigint, n_leaves bigint, saved_tokens bigint")
+            .mapInArrow(lambda batches: _shards(batches, shard_turns), "node binary, n_children bigint, n_leaves bigint, saved_tokens bigint")
             .groupBy("node").agg(*[F.sum(c).alias(c) for c in ("n_children", "n_leaves", "saved_tokens")]))
     blocks = paths.where("ends").groupBy("node", F.expr(f"conv_id div {ID_BLOCK}").alias("block")).agg(
         F.array_join(F.array_sort(F.collect_list("conv_id")).cast("array<string>"), ",").alias("ids"))

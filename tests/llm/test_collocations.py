@@ -49,6 +49,13 @@ def test_equals_plain_count(spark, documents, max_words, least, top):
     assert sorted(tuple(row)[:8] for row in got.collect()) == _plain(rows, max_words, least, top)
 
 
+def test_filter_size_changes_nothing(spark, documents):
+    pick = random.Random(2)
+    rows = documents([(i, " ".join(pick.choices("abcdefghijklmnopqrst", k=400))) for i in range(30)])
+    large, small = (sorted(map(tuple, collocations.phrase_counts(rows, 3, 5, bits).collect())) for bits in (1 << 27, 1 << 15))
+    assert large == small and len(large) > 100
+
+
 def test_fixed_expressions(spark, documents):
     # Made up: one expression of eight words that is always complete, and a pair that stands in several contexts.
     texts = [f"w{i} one two three four five six seven eight v{i}" for i in range(4)] + [f"x{i} red wine y{i}" for i in range(4)]

@@ -35,7 +35,7 @@ def plain_trie(told: dict[int, list[tuple[str, str]]]) -> list[tuple]:
 
 
 @pytest.mark.parametrize("shard", [1, 7, 200_000])
-def test_equals_plain_trie(spark, monkeypatch, shard):
+def test_equals_plain_trie(spark, shard):
     pick = random.Random(3)
     # Made-up turns: few different ones, so that many conversations begin alike.
     stock = [("user", "hi there"), ("user", "hi  there"), ("bot", "hi there"), ("user", ""), ("", "user"), ("bot", "a b c\n")]
@@ -43,11 +43,14 @@ def test_equals_plain_trie(spark, monkeypatch, shard):
     told[5] = told[6] = [("user", str(i % 3)) for i in range(300)]
     rows = [(i, k, role or None, text or None) for i, turns in told.items() for k, (role, text) in enumerate(turns)]
     rows = [(i, None if k == 0 else k, role, text) for i, k, role, text in rows] + [(None, 1, "user", "nobody's turn")]
-    monkeypatch.setattr(prefix_trie, "SHARD_TURNS", shard)
     pick.shuffle(rows)
     ids = spark.createDataFrame([(i,) for i in told], "conv_id bigint")
-    got = prefix_trie.prefix_trie(spark.createDataFrame(rows, TURNS).selectExpr("*", "1 AS node", "2 AS depth"), ids)
-    assert sorted(map(tuple, got.collect()), key=str) == plain_trie(told)
+    got = prefix_trie.prefix_trie(spark.createDataFrame(rows, TURNS).selectExpr("*", "1 AS node", "2 AS depth"), ids, shard)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
+    try:
+        assert sorted(map(tuple, got.collect()), key=str) == plain_trie(told)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
 def test_no_conversations_and_no_turns(spark):
