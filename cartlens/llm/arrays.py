@@ -12,6 +12,7 @@ runs are the same.
 from __future__ import annotations
 
 import ctypes
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,6 +26,8 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
 #: Texts are handled in slabs of about this many bytes, so temporary arrays stay small whatever the batch size.
 SLAB_BYTES = 1 << 19
+#: Polynomial hashes modulo 2**64 are equal for some regular sequences of 1,024 bytes or more; longer words than this get another hash.
+LONG_WORD = 512
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -98,7 +101,10 @@ def words(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = SPACE) ->
         start[1:] &= ~solid[:-1] | edge[1:n]
         end[:-1] &= ~solid[1:] | edge[1:n]
     starts, ends = np.flatnonzero(start), np.flatnonzero(end) + 1
-    return Words(starts, ends, ranges_hash(data, starts, solid), np.searchsorted(starts, offsets))
+    hashes = ranges_hash(data, starts, solid)
+    for i in np.flatnonzero(ends - starts > LONG_WORD):
+        hashes[i] = int.from_bytes(hashlib.blake2b(data[starts[i] : ends[i]], digest_size=8).digest(), "little")
+    return Words(starts, ends, hashes, np.searchsorted(starts, offsets))
 
 
 def ranges_hash(data: np.ndarray, starts: np.ndarray, counted: np.ndarray | None = None) -> np.ndarray:

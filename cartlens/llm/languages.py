@@ -37,8 +37,9 @@ _LETTER[128:] = _LETTER[ord("a") : ord("z") + 1] = True
 
 @dataclass
 class LanguageFilter:
-    """languages: in order of their bits; slots: the filter; chance: for each
-    language the probability that an unknown n-gram seems to be in it."""
+    """languages: in order of their bits; slots: the filter, one row of masks for
+    every 64 languages; chance: for each language the probability that an unknown
+    n-gram seems to be in it."""
 
     languages: list[str]
     slots: np.ndarray
@@ -84,15 +85,13 @@ def fit_languages(labelled: DataFrame) -> LanguageFilter:
     """A filter for the languages in ``lang``, from at most about
     ``FIT_DOCUMENTS`` documents of each, chosen by a hash of their text; copies count once.
 
-    Rows without text or lang are ignored. At most 64 languages. What reaches the
+    Rows without text or lang are ignored. What reaches the
     driver is bounded: 1 / ``LEAST_SHARE`` n-grams per language."""
     labelled = labelled.select("text", "lang").where("text is not null and lang is not null")
     sizes = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
     languages = sorted(sizes)
-    if len(languages) > 64:
-        raise ValueError("a language filter holds at most 64 languages")
-    kind = np.min_scalar_type((1 << max(1, len(languages))) - 1)
-    slots = np.zeros(SLOTS, kind)
+    kind = np.min_scalar_type((1 << min(64, max(1, len(languages)))) - 1)
+    slots = np.zeros((max(1, -(-len(languages) // 64)), SLOTS), kind)
     if languages:
         share = F.create_map(*(F.lit(x) for lang in languages for x in (lang, min(1.0, FIT_DOCUMENTS / sizes[lang]))))
         chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share[F.col("lang")] * 1_000_003).dropDuplicates()
@@ -101,8 +100,9 @@ def fit_languages(labelled: DataFrame) -> LanguageFilter:
         for row in counts.join(total, "lang").where(F.col("n") >= LEAST_SHARE * F.col("total")).groupBy("lang").agg(
                 F.collect_list("gram").alias("grams")).collect():
             for place in _places(np.array(row.grams, np.int64).view(np.uint64)):
-                np.bitwise_or.at(slots, place, kind.type(1 << languages.index(row.lang)))
-    chance = np.array([np.mean(slots >> kind.type(k) & kind.type(1)) ** 3 for k in range(len(languages))])
+                row_of, bit = divmod(languages.index(row.lang), 64)
+                np.bitwise_or.at(slots[row_of], place, kind.type(1 << bit))
+    chance = np.array([np.mean(slots[k // 64] >> kind.type(k % 64) & kind.type(1)) ** 3 for k in range(len(languages))])
     return LanguageFilter(languages, slots, chance)
 
 
@@ -124,10 +124,11 @@ def predict_languages(docs: DataFrame, fitted: LanguageFilter) -> DataFrame:
             for first, end, data, offsets in slabs(pc.utf8_lower(batch["text"])):
                 grams, bounds = _grams(data, offsets)
                 a, b, c = _places(grams)
-                masks = np.append(table[a] & table[b] & table[c], table.dtype.type(0))
                 n = np.diff(bounds)
                 for k in range(len(languages)):
-                    hits = np.add.reduceat((masks >> table.dtype.type(k) & one).astype(np.int64), bounds[:-1]) * (n > 0)
+                    if k % 64 == 0:
+                        masks = np.append(table[k // 64][a] & table[k // 64][b] & table[k // 64][c], table.dtype.type(0))
+                    hits = np.add.reduceat((masks >> table.dtype.type(k % 64) & one).astype(np.int64), bounds[:-1]) * (n > 0)
                     scores[first:end, k] = np.clip((hits - n * chance[k]) / np.maximum(n, 1) / max(1 - chance[k], 1e-9), 0, 1)
             best = scores.argmax(1)
             known = lettered & bool(languages)

@@ -67,9 +67,10 @@ class WordTokenizer:
         return array("I", tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
-        """Capitals, and signs after a word's last letter, don't change the ids of its letters."""
+        """Capitals, and signs after a word's last letter, don't change the ids of its letters. Letters that
+        normalising takes apart are an exception: their marks may join the signs."""
         letters = [word.rstrip(SIGNS) for word in words]
-        split = [x.isalpha() and "Σ" not in x for x in letters]
+        split = [x.isalpha() and "Σ" not in x and is_normalized("NFC", x) for x in letters]
         stems = [x.lower() if ok else word for word, x, ok in zip(words, letters, split)]
         signs = [word[len(x) :] if ok else "" for word, x, ok in zip(words, letters, split)]
         if len(self.parts) > REMEMBERED // 4:

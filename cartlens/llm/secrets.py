@@ -1,8 +1,9 @@
 """Secrets in texts: fixed patterns, and strings that nothing around them explains.
 
 Patterns find assignments to names such as ``password``, access key ids and long
-hexadecimal strings. Beyond those, each string that follows a sensitive word is
-compressed with zstandard, primed with the surrounding text and a list of common
+hexadecimal strings. Beyond those, each string in a sensitive place (after a word
+such as ``key``, in a private key block, as the password of a URL, or in the form of
+a well-known token) is compressed with zstandard, primed with the surrounding text and a list of common
 identifiers. Names, paths and words seen nearby shrink to a few bytes; a random key
 needs as much as any random string of its length and alphabet. Strings that need most
 of that are reported as ``novel``.
@@ -33,18 +34,27 @@ PATTERNS = {
 }
 KINDS = [*PATTERNS, "novel"]
 _SENSITIVE = r"(?:auth|bearer|cookie|credential|key|login|passphrase|private|pwd|session|signature|token|secret)"
-_CANDIDATE = re.compile(rf"""(?ia:{_SENSITIVE})[A-Za-z_-]{{0,16}}["']?[\x20:=]{{1,4}}["']?([A-Za-z0-9+/_=.~-]{{16,}})""")
+#: Places where a secret may stand: after a sensitive name, in a private key block, after the user in a URL, and in the form of well-known tokens.
+_CANDIDATES = {
+    "named": re.compile(rf"""(?ia:{_SENSITIVE})[A-Za-z_-]{{0,16}}["']?[\x20:=]{{1,4}}["']?([A-Za-z0-9+/_=.~-]{{16,}})"""),
+    "block": re.compile(r"""(?x) PRIVATE\ KEY----- (?:\s+[A-Za-z-]+:[^\n]*)* (?:\s|\\n)+
+        ([A-Za-z0-9+/]{16,}=* (?:(?:\s|\\n)+[A-Za-z0-9+/]{16,}=*)* (?:(?:\s|\\n)+[A-Za-z0-9+/]+=*(?=(?:\s|\\n)*-----END))?)"""),
+    "url": re.compile(r"[A-Za-z][A-Za-z0-9+.-]*://[^\s/:@]*:([^\s/@]{6,})@"),
+    "token": re.compile(r"\b((?:gh[a-z]|github_pat|glpat|sk|pk|rk|xox[a-z])[_-][A-Za-z0-9_-]{20,}|eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,})"),
+}
 #: Texts without a match hold no secret; one fast search for each kind of match spares most texts the exact patterns.
 _WORTH = {
     "assign": rf"""(?i){_NAMES}["']?\x20*[:=]""",
     "access": "AKIA[A-Z0-9]{16}",
     "hex": "[0-9a-f]{24}",
-    "novel": rf"""(?i){_SENSITIVE}[a-z_-]{{0,16}}["']?[\x20:=]{{1,4}}["']?[a-z0-9+/_=.~-]{{16}}""",
+    "novel": rf"""(?i){_SENSITIVE}[a-z_-]{{0,16}}["']?[\x20:=]{{1,4}}["']?[a-z0-9+/_=.~-]{{16}}|PRIVATE KEY-----|://[^\s/:@]*:[^\s/@]{{6,}}@|\b(gh[a-z]|github_pat|glpat|sk|pk|rk|xox[a-z])[_-][a-z0-9_-]{{20}}|eyJ[a-z0-9_-]{{10}}""",
 }
 #: Characters on either side of a candidate that prime the compressor.
 SURROUNDINGS = 2000
 #: Least size of a novel string, as a share of what a random one of its length and alphabet needs.
 NOVELTY = 0.8
+#: A key after a sensitive name has more letters and digits than this in a row; paths, slugs and UUIDs don't.
+LONGEST_PART = 12
 IDENTIFIERS = (
     "access_token refresh_token client_id client_secret authorization_code session_id private_key public_key "
     "credentials.json application/json application/x-www-form-urlencoded authentication_required "
@@ -87,6 +97,16 @@ def surroundings(text: str, start: int, end: int) -> tuple[str, str]:
     return before[-SURROUNDINGS:], after[:SURROUNDINGS]
 
 
+def _is_novel(text: str, start: int, end: int, place: str) -> bool:
+    """Whether a candidate needs about as many bytes as a random string."""
+    value = text[start:end]
+    if place == "named":
+        parts = re.split("[^A-Za-z0-9]+", value)
+        if max(map(len, parts)) <= LONGEST_PART or not (re.search("[0-9]", value) and re.search("[A-Za-z]", value)):
+            return False
+    return marginal_bytes(value, *surroundings(text, start, end)) >= NOVELTY * random_bytes(len(value), alphabet(value))
+
+
 def find_spans(text: str, kinds: set[str]) -> list[tuple[int, str, int, int]]:
     """(start, kind, end, start of the part to hide) of all secrets, in order of start and kind."""
     found = []
@@ -94,14 +114,11 @@ def find_spans(text: str, kinds: set[str]) -> list[tuple[int, str, int, int]]:
         if kind in kinds:
             found += [(m.start(), kind, m.end(), m.start(group)) for m in pattern.finditer(text) if m.end(group) - m.start(group) >= least]
     if "novel" in kinds:
-        fixed = list(found)
-        for m in _CANDIDATE.finditer(text):
-            start, end = m.span(1)
-            value = m[1]
-            if any(a < end and start < b for a, _, b, _ in fixed) or not (re.search("[0-9]", value) and re.search("[A-Za-z]", value)):
-                continue
-            if marginal_bytes(value, *surroundings(text, start, end)) >= NOVELTY * random_bytes(len(value), alphabet(value)):
-                found.append((start, "novel", end, start))
+        for place, pattern in _CANDIDATES.items():
+            for m in pattern.finditer(text):
+                start, end = m.span(1)
+                if not any(a < end and start < b for a, _, b, _ in found) and _is_novel(text, start, end, place):
+                    found.append((start, "novel", end, start))
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[1])))
 
 

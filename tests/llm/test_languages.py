@@ -36,3 +36,15 @@ def test_texts_without_language(documents):
     assert got[4][0] == got[None][0] == got[6][0] == "aa" and got[6][1] > 0.9
     nothing = L.fit_languages(known.where("false"))
     assert {r.lang_pred for r in L.predict_languages(odd, nothing).collect()} == {"und"}
+
+
+def test_a_hundred_languages(documents):
+    rng = random.Random(7)
+    letters = "abcdefghijklmnopqrstuvwxyzäöüéèñçßøåžšđ"
+    # Made-up languages: each has its own forty words.
+    words = {f"l{k:03}": ["".join(rng.choices(letters, k=rng.randrange(4, 9))) for _ in range(40)] for k in range(100)}
+    docs = documents([(i, " ".join(rng.choices(words[lang], k=60)), lang) for i in range(1500) for lang in [f"l{i % 100:03}"]])
+    fitted = L.fit_languages(docs.where(~L.held_out()))
+    got = L.predict_languages(docs, fitted).where(L.held_out()).collect()
+    assert len(fitted.languages) == 100 and {r.lang for r in got} > {"l001", "l099"}
+    assert sum(r.lang == r.lang_pred for r in got) >= 0.99 * len(got)

@@ -7,6 +7,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -26,6 +27,18 @@ def sample_rows():
     return rows + [(200, None), (201, ""), (202, " \n "), (203, "word " * 60_000)]
 
 
+def test_ids_of_split_letters_and_long_words():
+    """Letters that normalising takes apart, with signs after them; and two long words whose polynomial hashes are equal."""
+    from tokenizers import Tokenizer
+
+    texts = ["হয়, হয়", "ज़्यादा! बड़ा.", "क़लम,", "שׁ, שׁ."]
+    thue_morse = ["".join("ab"[(bin(i).count("1") + k) % 2] for i in range(4096)) for k in (0, 1)]
+    texts += [" ".join(thue_morse)]
+    tokenizer = Tokenizer.from_file(FILE)
+    got = [list(np.frombuffer(ids, "<u4")) for ids in packing.WordTokenizer(FILE).encode(pa.array(texts))]
+    assert got == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 def test_round_trip_and_little_padding(documents):
     from tokenizers import Tokenizer
 

@@ -68,3 +68,31 @@ def test_redaction_keeps_the_rest(documents):
     row = S.scan_secrets(documents([(1, text)])).first()
     assert row.redacted == 'a token = "[assign]" b' and [s.kind for s in row.secrets] == ["assign", "hex"]
     assert S.scan_secrets(documents([(1, text)]).where("false")).count() == 0
+
+
+def test_recall_and_false_alarms_on_code(documents):
+    """Made-up configuration files: every kind of real secret is hidden, and what only looks like one stays."""
+    rng = random.Random(12)
+    made = lambda n, letters=string.ascii_letters + string.digits: "".join(rng.choices(letters, k=n))
+    base64 = string.ascii_letters + string.digits + "+/"
+    word = lambda: "".join(rng.choices(string.ascii_lowercase, k=rng.randrange(3, 10)))
+    secrets = [
+        lambda: ("-----BEGIN RSA PRIVATE KEY-----\n%s\n-----END RSA PRIVATE KEY-----", "\n".join(made(64, base64) for _ in range(12)) + "\n" + made(22, base64) + "=="),
+        lambda: ("-----BEGIN PRIVATE KEY-----\n%s\nand the rest is lost", "\n".join(made(64, base64) for _ in range(5))),
+        lambda: ("git clone with %s today", "ghp_" + made(36)),
+        lambda: ("DATABASE = postgres://admin:%s@db.example.com/shop", made(14)),
+        lambda: ("curl -H 'X-Session %s'", ".".join(["eyJ" + made(33), "eyJ" + made(80), made(43)])),
+        lambda: ("signing_key = '%s'", made(40)),
+    ]
+    harmless = [
+        lambda: f"key = /usr/share/{word()}/python3.12/site-packages/{word()}", lambda: f"session: {made(8, 'abcdef0123')}-{made(4, 'abcdef0123')}-4{made(3, 'abcdef0123')}-a{made(3, 'abcdef0123')}-{made(12, 'abcdef0123')}",
+        lambda: f"key: {word()}-{word()}-{word()}-2024-{word()}", lambda: f"see https://www.example.com:8080/{word()}/{word()}@2", lambda: f"the key {word()}_{word()}_{word()}_1",
+    ]
+    planted = [make() for make in secrets for _ in range(40)]
+    frame = lambda body: f"import {word()}\n{word()} = {word()}({word()})\n{body}\nreturn {word()}\n"
+    rows = [frame(text % value) for text, value in planted] + [frame(make()) for make in harmless for _ in range(40)]
+    got = {r.doc_id: r for r in S.scan_secrets(documents(list(enumerate(rows)))).collect()}
+    missed = [value for i, (_, value) in enumerate(planted) if not got[i].redacted or value in got[i].redacted]
+    false = [rows[i] for i in range(len(planted), len(rows)) if got[i].secrets]
+    assert len(missed) <= 0.02 * len(planted), missed
+    assert len(false) <= 0.02 * (len(rows) - len(planted)), false
