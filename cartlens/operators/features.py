@@ -18,11 +18,11 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.functions.expressions import day_of_week, days_between, is_weekend, total_value
-from cartlens.operators.sequences import with_previous_timestamps
+from cartlens.operators.sequences import ROW_ORDER, with_previous_timestamps
 from cartlens.operators.splitting import latest_timestamp, ts_literal
 from cartlens.operators.ordering import with_dense_free_rank
 from cartlens.schema import (
@@ -66,7 +66,11 @@ def pair_aggregates(rows: DataFrame, anchor: dt.datetime, horizons=TRAILING_DAYS
     return rows.groupBy("user_id", "product_id").agg(*aggs)
 
 
-def user_aggregates(pairs: DataFrame, horizons=TRAILING_DAYS) -> DataFrame:
+def _time(anchor: dt.datetime | Column) -> Column:
+    return anchor if isinstance(anchor, Column) else ts_literal(anchor)
+
+
+def user_aggregates(pairs: DataFrame, horizons=TRAILING_DAYS, keys=("user_id",)) -> DataFrame:
     """Per user totals from ``pair_aggregates`` output (trailing values are
     0 when the user has no row in the horizon)."""
     aggs = [
@@ -81,13 +85,14 @@ def user_aggregates(pairs: DataFrame, horizons=TRAILING_DAYS) -> DataFrame:
     for h in horizons:
         aggs.append(F.sum(f"n_{h}d").alias(f"purchases_last_{h}d"))
         aggs.append(F.coalesce(F.sum(f"spend_{h}d"), F.lit(0.0)).alias(f"spend_last_{h}d"))
-    return pairs.groupBy("user_id").agg(*aggs)
+    return pairs.groupBy(*keys).agg(*aggs)
 
 
-def user_feature_table(pairs: DataFrame, anchor: dt.datetime) -> DataFrame:
+def user_feature_table(pairs: DataFrame, anchor: dt.datetime | Column, keys=("user_id",)) -> DataFrame:
     """The twelve user features (all double) plus ``last_train_ts``, from
-    ``pair_aggregates`` output anchored at ``anchor``."""
-    a = user_aggregates(pairs)
+    ``pair_aggregates`` output anchored at ``anchor``: one time, or a column
+    among ``keys``."""
+    a = user_aggregates(pairs, keys=keys)
     lifetime = days_between("first_purchase", "last_purchase")
     n = F.col("total_transactions")
     feats = {
@@ -96,7 +101,7 @@ def user_feature_table(pairs: DataFrame, anchor: dt.datetime) -> DataFrame:
         "user_avg_order_value": F.col("user_avg_order_value"),
         "unique_products": F.col("unique_products"),
         "user_avg_quantity": F.col("user_avg_quantity"),
-        "days_since_last_purchase": days_between(F.col("last_purchase"), ts_literal(anchor)),
+        "days_since_last_purchase": days_between(F.col("last_purchase"), _time(anchor)),
         "customer_lifetime_days": lifetime,
         "avg_days_between_purchases": F.when(n > 1, lifetime / (n - 1)),
         "purchases_last_30d": F.col("purchases_last_30d"),
@@ -105,23 +110,22 @@ def user_feature_table(pairs: DataFrame, anchor: dt.datetime) -> DataFrame:
         "spend_last_90d": F.col("spend_last_90d"),
     }
     return a.select(
-        "user_id",
+        *keys,
         *[feats[c].cast("double").alias(c) for c in USER_FEATURE_COLUMNS],
         F.col("last_purchase").alias("last_train_ts"),
     )
 
 
-def pair_feature_table(pairs: DataFrame, anchor: dt.datetime) -> DataFrame:
+def pair_feature_table(pairs: DataFrame, anchor: dt.datetime | Column, keys=("user_id", "product_id")) -> DataFrame:
     """The five pair features per (user_id, product_id), from
     ``pair_aggregates`` output; the last quantity is the largest among rows
     sharing the latest timestamp."""
     return pairs.select(
-        "user_id",
-        "product_id",
+        *keys,
         F.col("n").alias("up_purchase_count"),
         F.col("spend").alias("up_total_spend"),
         (F.col("qty") / F.col("n")).alias("up_avg_quantity"),
-        days_between(F.col("latest")["timestamp"], ts_literal(anchor)).alias("up_days_since_last_purchase"),
+        days_between(F.col("latest")["timestamp"], _time(anchor)).alias("up_days_since_last_purchase"),
         F.col("latest")["quantity"].alias("up_last_quantity"),
     )
 
@@ -132,14 +136,14 @@ def defaults_of(users: DataFrame) -> DataFrame:
 
 
 def transaction_features(rows: DataFrame, last_train_ts: DataFrame | None = None,
-                         bucket_unit: str = "day") -> DataFrame:
+                         bucket_unit: str = "day", order=ROW_ORDER) -> DataFrame:
     """Value, calendar features and days since the user's previous row.
 
-    Each user's rows are ordered by timestamp, product, quantity and price. A
+    Each user's rows are ordered by timestamp, product, quantity and price, or by ``order``. A
     user's first row is bridged to ``last_train_ts`` (columns ``user_id``,
     ``last_train_ts``) when that lies strictly earlier; otherwise it is NULL.
     """
-    out = with_previous_timestamps(rows, lags=1, bucket_unit=bucket_unit)
+    out = with_previous_timestamps(rows, lags=1, order=order, bucket_unit=bucket_unit)
     gap = days_between(F.col("_prev_ts_1"), F.col("timestamp"))
     if last_train_ts is not None:
         out = out.join(last_train_ts.select("user_id", "last_train_ts"), "user_id", "left")
@@ -180,10 +184,26 @@ class FeatureModel:
         schema = ", ".join(f"{c} double" for c in USER_FEATURE_COLUMNS)
         return spark.createDataFrame([tuple(self.defaults[c] for c in USER_FEATURE_COLUMNS)], schema)
 
-    def transform(self, rows: DataFrame, bucket_unit: str = "day") -> DataFrame:
+    def save(self, path: str) -> None:
+        """Writes the state to a new folder. The last file written is the one that ``load`` reads first, so a
+        model that was saved in part can't be loaded."""
+        self.users.write.parquet(f"{path}/users")
+        self.pairs.write.parquet(f"{path}/pairs")
+        facts = self.user_defaults().withColumns(
+            {"reference_date": ts_literal(self.reference_date), "train_rows": F.lit(self.train_rows).cast("bigint")})
+        facts.coalesce(1).write.parquet(f"{path}/facts")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> FeatureModel:
+        """A saved model; nothing but its own folder is read."""
+        facts = spark.read.parquet(f"{path}/facts").first()
+        return cls(facts["reference_date"], spark.read.parquet(f"{path}/users"), spark.read.parquet(f"{path}/pairs"),
+                   {c: facts[c] for c in USER_FEATURE_COLUMNS}, facts["train_rows"])
+
+    def transform(self, rows: DataFrame, bucket_unit: str = "day", order=ROW_ORDER) -> DataFrame:
         """The 27-column feature table for ``rows`` (any split); extra input
         columns are carried along after the features."""
-        tx = transaction_features(rows, None, bucket_unit=bucket_unit)
+        tx = transaction_features(rows, None, bucket_unit=bucket_unit, order=order)
         # One join by user brings both the bridge timestamp and the features.
         tx = tx.join(self.users, "user_id", "left")
         bridge = F.when(

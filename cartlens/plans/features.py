@@ -17,6 +17,7 @@ from cartlens.operators import splitting as S
 from cartlens.operators.sequences import with_lag_days
 from cartlens.plans.cleaning import clean_log
 from cartlens.schema import FEATURE_TABLE_COLUMNS, PURCHASE_COLUMNS, USER_FEATURE_COLUMNS
+from cartlens.sources.csv import read_table_csv, write_table_csv
 from cartlens.storage import fresh_path
 
 TRAIN_FRACTION = 0.8
@@ -133,22 +134,31 @@ def fit_transform_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return FE.FeatureBuilder().fit(split.train).transform(split.train).select(*FEATURE_TABLE_COLUMNS)
 
 
-def build_feature_store(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
-    """Clean, split, fit once on training, write the train and test feature
-    tables to their own folders (replacing earlier ones) and return both."""
-    root = (output or fresh_path(spark, "feature-store")).rstrip("/")
-    split = _split(spark, base_dir)
+def store_features(clean: DataFrame, root: str, csv: bool = False) -> DataFrame:
+    """Split a clean log by time, fit once on training and write the train and
+    test feature tables to their own folders under ``root``, as Parquet or CSV,
+    replacing earlier ones; a report of the splits is written beside them.
+    Returns both written tables with their split."""
+    spark = clean.sparkSession
+    split = S.temporal_split(clean, TRAIN_FRACTION)
     model = FE.FeatureBuilder().fit(split.train)
     tables = {}
     for name, rows in (("train", split.train), ("test", split.test)):
-        path = f"{root}/{name}"
-        model.transform(rows).select(*FEATURE_TABLE_COLUMNS).write.mode("overwrite").parquet(path)
-        tables[name] = spark.read.parquet(path)
-    report = S.split_summary(split, model.reference_date, len(FEATURE_TABLE_COLUMNS))
-    report.write.mode("overwrite").parquet(f"{root}/report")
-    return tables["train"].withColumn("split", F.lit("train")).select("split", *FEATURE_TABLE_COLUMNS).unionByName(
-        tables["test"].withColumn("split", F.lit("test")).select("split", *FEATURE_TABLE_COLUMNS)
-    )
+        path, features = f"{root}/{name}", model.transform(rows).select(*FEATURE_TABLE_COLUMNS)
+        if csv:
+            write_table_csv(features, path)
+            tables[name] = read_table_csv(spark, path, features.schema)
+        else:
+            features.write.mode("overwrite").parquet(path)
+            tables[name] = spark.read.schema(features.schema).parquet(path)
+    written = S.TimeSplit(split.cutoff, tables["train"], tables["test"])
+    S.split_summary(written, model.reference_date, len(FEATURE_TABLE_COLUMNS)).write.mode("overwrite").parquet(f"{root}/report")
+    return tables["train"].select(F.lit("train").alias("split"), "*").unionByName(tables["test"].select(F.lit("test").alias("split"), "*"))
+
+
+def build_feature_store(spark: SparkSession, base_dir: str, output: str | None = None, csv: bool = False) -> DataFrame:
+    """Clean the purchase log and write its train and test feature tables."""
+    return store_features(clean_log(spark, base_dir), (output or fresh_path(spark, "feature-store")).rstrip("/"), csv)
 
 
 FULL_HISTORY_COLUMNS = [
@@ -318,8 +328,12 @@ TRANSACTION_FEATURES_SQL = "WITH " + _USER_FEATURES_CTE + _tx_sql("train") + " U
 
 
 def _feature_table_sql(split: str) -> str:
+    return "WITH " + _USER_FEATURES_CTE + _feature_rows_sql(split)
+
+
+def _feature_rows_sql(split: str) -> str:
     filled = ", ".join(f"coalesce(uf.{c}, dflt.{c}) AS {c}" for c in USER_FEATURE_COLUMNS)
-    return "WITH " + _USER_FEATURES_CTE + f""", tx AS ({_tx_sql(split)})
+    return f""", tx AS ({_tx_sql(split)})
 SELECT tx.user_id, tx.product_id, tx.timestamp, tx.quantity, tx.price, {_TX_COLS.replace('days_since', 'tx.days_since')},
   {filled},
   pf.up_purchase_count, pf.up_total_spend, pf.up_avg_quantity, pf.up_days_since_last_purchase, pf.up_last_quantity
@@ -329,8 +343,14 @@ LEFT JOIN pf ON tx.user_id = pf.user_id AND tx.product_id = pf.product_id
 """
 
 
+BUILD_FEATURE_STORE_SQL = f"""
+SELECT 'train' AS split, * FROM ({_feature_table_sql("train")}) UNION ALL SELECT 'test', * FROM ({_feature_table_sql("test")})
+"""
 TRANSFORM_FEATURES_SQL = _feature_table_sql("test")
-FIT_TRANSFORM_FEATURES_SQL = _feature_table_sql("train")
+FIT_BUILD_FEATURE_STORE_SQL = f"""
+SELECT 'train' AS split, * FROM ({_feature_table_sql("train")}) UNION ALL SELECT 'test', * FROM ({_feature_table_sql("test")})
+"""
+TRANSFORM_FEATURES_SQL = _feature_table_sql("train")
 
 _GAPS_CTE = _SPLIT_CTE + f""",
 lagged AS (
