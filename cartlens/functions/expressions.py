@@ -66,7 +66,7 @@ def present_price(price="price") -> Column:
 def money_sum(c, scale: int = 2) -> Column:
     """Sum of two-decimal amounts, exact and independent of addition order,
     rounded half-to-even to ``scale`` decimals and returned as a double."""
-    exact = F.sum(_col(c).cast("decimal(26,6)"))
+    exact = F.sum(_col(c).cast("decimal(38,6)"))
     return F.coalesce(F.bround(exact, scale), F.lit(0)).cast("double")
 
 

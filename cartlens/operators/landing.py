@@ -148,6 +148,21 @@ def clean_files(files: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFram
     return kept_rows(parsed, verdicts), verdicts
 
 
+def completeness(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per file in either table, how much of it has arrived: announced and arrived bytes (UTF-8, one more for each
+    line's end), lines, gaps in the line numbers, and a status. A ``waiting`` file lacks bytes, a ``complete`` one has
+    exactly those announced and no gap, an ``unannounced`` one has lines only, and any other is ``damaged``."""
+    arrived = lines.groupBy("file_name").agg(
+        F.count("*").alias("arrived_lines"), F.sum(F.octet_length("text") + F.lit(1).cast("bigint")).alias("arrived_bytes"),
+        (F.greatest(F.max("line_no"), F.lit(0)) - F.count_distinct(F.when(F.col("line_no") > 0, F.col("line_no")))).alias("missing_lines"))
+    announced = files.groupBy("file_name").agg(F.max("size_bytes").alias("size_bytes"))
+    counts = ["arrived_lines", "arrived_bytes", "missing_lines"]
+    both = announced.join(arrived, "file_name", "full").withColumns({c: F.coalesce(c, F.lit(0)).cast("bigint") for c in counts})
+    status = (F.when(F.col("size_bytes").isNull(), "unannounced").when(F.col("arrived_bytes") < F.col("size_bytes"), "waiting")
+              .when((F.col("arrived_bytes") == F.col("size_bytes")) & (F.col("missing_lines") == 0), "complete").otherwise("damaged"))
+    return both.select("file_name", "size_bytes", *counts, status.alias("status"))
+
+
 def validate_header(files: DataFrame, lines: DataFrame) -> DataFrame:
     header = lines.filter(F.col("line_no") == 1).select("file_name", line_text().alias("actual"))
     out = files.select("file_name").join(header, "file_name", "left")

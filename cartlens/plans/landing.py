@@ -51,6 +51,11 @@ def delivery_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return L.delivery_summary(*_inputs(spark, base_dir))
 
 
+def delivery_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which delivered files have arrived whole; the streaming ingest holds the others back."""
+    return L.completeness(*_inputs(spark, base_dir))
+
+
 def late_rows_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return L.late_rows_report(*_inputs(spark, base_dir))
 
@@ -181,3 +186,13 @@ SELECT o.file_name, o.received_at, o.lines, o.data_lines, o.reason IS NULL AS ac
    ORDER BY e.received_at, e.file_name LIMIT 1) AS repeat_of
 FROM ordered o
 """
+
+DELIVERY_COMPLETENESS_SQL = """
+WITH a AS (SELECT file_name, count(*) AS n, sum(strlen(text) + 1)::BIGINT AS b, greatest(max(line_no), 0) - count(DISTINCT line_no) FILTER (WHERE line_no > 0) AS m
+  FROM landing_lines GROUP BY file_name)
+SELECT coalesce(f.file_name, a.file_name) AS file_name, size_bytes, coalesce(n, 0) AS arrived_lines, coalesce(b, 0) AS arrived_bytes,
+  coalesce(m, 0) AS missing_lines,
+  CASE WHEN size_bytes IS NULL THEN 'unannounced' WHEN coalesce(b, 0) < size_bytes THEN 'waiting'
+    WHEN b = size_bytes AND m = 0 THEN 'complete' ELSE 'damaged' END AS status
+FROM landing_files f FULL JOIN a ON f.file_name = a.file_name
+"""

@@ -1,15 +1,13 @@
 """Streaming ingestion and running totals with exactly-once output.
 
-Each micro-batch is handled by ``foreachBatch`` and written to a folder named
-by its batch id, replacing what is there. Structured Streaming replays a
-batch that did not finish under the same id with the same input, so a replay
-rewrites the same folder instead of adding rows twice, and the checkpoint
-makes a restarted query continue after the last committed batch. Readers see
-the union of all batch folders.
-
-Running totals are kept as per-batch partial aggregates (sums and the
-batch's distinct key pairs); a reader combines them, which gives exact
-distinct counts without keeping unbounded sets in streaming state.
+Each micro-batch is handled by ``foreachBatch`` and becomes one version of a
+``StreamState``. Structured Streaming repeats a batch that did not finish under
+the same id with the same input, so a repeated batch replaces its own folders
+instead of adding rows twice, and the checkpoint makes a restarted query
+continue after the last committed batch.
+
+Running totals are kept as partial aggregates (sums and distinct key pairs),
+which gives exact distinct counts without unbounded sets in streaming state.
 """
 
 from __future__ import annotations
@@ -21,79 +19,94 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartlens.functions.expressions import money_sum, present_price
-from cartlens.operators.incremental import _exists
-from cartlens.operators.landing import KEPT_COLUMNS, clean_files, lines_of, quarantined_lines
+from cartlens.operators.landing import KEPT_COLUMNS, clean_files, completeness, lines_of, quarantined_lines
+from cartlens.streaming.state import Part, StreamState
 
 KEPT_SCHEMA = ("file_name string, line_no bigint, user_id string, product_id string, timestamp timestamp_ntz, "
                "quantity bigint, price double")
 
 
-def _write_batch(df: DataFrame, root: str, part: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{root}/{part}/batch_id={batch_id}")
+def _landing_state(spark: SparkSession, root: str) -> StreamState:
+    return StreamState(spark, root, {
+        "clean": Part(KEPT_SCHEMA),
+        "quarantine": Part("file_name string, line_no bigint, text string, reason string"),
+        "daily_counts": Part("date date, transactions bigint", lambda t: t.groupBy("date").agg(F.sum("transactions").alias("transactions"))),
+        "daily_users": Part("date date, user_id string", lambda t: t.distinct()),
+        "daily_products": Part("date date, product_id string", lambda t: t.distinct()),
+        "waiting": Part("file_name string, received_at timestamp_ntz, size_bytes bigint", replaced=True),
+    })
 
 
-def _read_parts(spark: SparkSession, root: str, part: str, schema: str) -> DataFrame:
-    path = f"{root}/{part}"
-    if not _exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(path)
+def _start(stream: DataFrame, process, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
+    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_dir)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")).start()
 
 
-def _daily_partials(kept: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _ingest(files: DataFrame, lines: DataFrame) -> dict[str, DataFrame]:
+    """All parts of the landing state for a set of files with their lines as they are now. A file
+    with fewer bytes than announced waits; every other one is cleaned or rejected."""
+    lines = lines_of(files, lines).select("file_name", "line_no", "text")
+    waiting = completeness(files, lines).where("status = 'waiting'").select("file_name")
+    waiting = files.join(waiting, "file_name", "left_semi").persist()
+    ready = files.join(waiting, "file_name", "left_anti")
+    lines = lines.join(waiting, "file_name", "left_anti")
+    kept, verdicts = clean_files(ready, lines)
     day = F.to_date("timestamp").alias("date")
-    counts = kept.groupBy(day).agg(F.count(F.lit(1)).alias("transactions"))
-    users = kept.select(day, "user_id").distinct()
-    products = kept.select(day, "product_id").distinct()
-    return counts, users, products
+    return {
+        "clean": kept,
+        "quarantine": quarantined_lines(lines, verdicts),
+        "daily_counts": kept.groupBy(day).agg(F.count("*").alias("transactions")),
+        "daily_users": kept.select(day, "user_id").distinct(),
+        "daily_products": kept.select(day, "product_id").distinct(),
+        "waiting": waiting,
+    }
 
 
 def start_landing_ingest(
     file_stream: DataFrame, read_lines: Callable[[], DataFrame], output_dir: str, checkpoint_dir: str, available_now: bool = True,
 ) -> StreamingQuery:
-    """Clean each arriving batch of delivered files (rows of the files
-    table) with its lines; append kept rows to ``<output>/clean``, rejected
-    files' lines to ``<output>/quarantine`` and the daily partials of the
-    kept rows to ``<output>/daily_*``.
+    """Clean each arriving batch of delivered files (rows of the files table) with its lines: kept rows, lines of
+    rejected files with the reason, and the daily totals of kept rows become parts of the state in ``output_dir``.
 
-    ``read_lines`` is called for every batch, as a table read once would not
-    show lines delivered later. A file's lines must be there before its row."""
-    root = output_dir.rstrip("/")
+    A file whose lines have not all arrived is neither rejected nor loaded in part. It waits, and every later batch
+    looks for its lines again; ``ingest_waiting_files`` does so between batches. ``read_lines`` is called each time,
+    as a table read once would not show lines delivered later."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        files = batch.select("file_name", "received_at").dropDuplicates(["file_name"])
-        lines = lines_of(files, read_lines())
-        kept, verdicts = clean_files(files, lines)
-        kept = kept.persist()
-        _write_batch(kept, root, "clean", batch_id)
-        _write_batch(quarantined_lines(lines, verdicts), root, "quarantine", batch_id)
-        counts, users, products = _daily_partials(kept)
-        _write_batch(counts, root, "daily_counts", batch_id)
-        _write_batch(users, root, "daily_users", batch_id)
-        _write_batch(products, root, "daily_products", batch_id)
-        kept.unpersist()
-
-    writer = file_stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_dir)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+        state = _landing_state(batch.sparkSession, output_dir)
+        size = F.col("size_bytes") if "size_bytes" in batch.columns else F.lit(None).cast("bigint")
+        new = batch.select("file_name", "received_at", size.alias("size_bytes")).dropDuplicates(["file_name"])
+        state.process(batch_id, lambda version: _ingest(
+            new.unionByName(state.read("waiting", state.latest(before=version))).dropDuplicates(["file_name"]), read_lines()))
+
+    return _start(file_stream, process, checkpoint_dir, available_now)
+
+
+def ingest_waiting_files(spark: SparkSession, read_lines: Callable[[], DataFrame], output_dir: str) -> None:
+    """Loads waiting files whose lines have arrived since the last batch. Not to be run while the stream is running."""
+    state = _landing_state(spark, output_dir)
+    latest = state.latest()
+    if latest is not None and not (waiting := state.read("waiting")).isEmpty():
+        # Sorts after the latest batch and before the next one.
+        state.commit(latest + "w", _ingest(waiting, read_lines()))
+
+
+def waiting_files(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Files whose lines have not all arrived."""
+    return _landing_state(spark, output_dir).read("waiting")
 
 
 def ingested_rows(spark: SparkSession, output_dir: str) -> DataFrame:
-    return _read_parts(spark, output_dir.rstrip("/"), "clean", KEPT_SCHEMA).select(*KEPT_COLUMNS)
+    return _landing_state(spark, output_dir).read("clean").select(*KEPT_COLUMNS)
 
 
 def ingested_daily_activity(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Daily transactions and exact distinct buyers and products, combined
-    from the per-batch partials."""
-    root = output_dir.rstrip("/")
-    counts = _read_parts(spark, root, "daily_counts", "date date, transactions bigint").groupBy("date").agg(
-        F.sum("transactions").alias("transactions")
-    )
-    users = _read_parts(spark, root, "daily_users", "date date, user_id string").groupBy("date").agg(
-        F.count_distinct("user_id").alias("distinct_users")
-    )
-    products = _read_parts(spark, root, "daily_products", "date date, product_id string").groupBy("date").agg(
-        F.count_distinct("product_id").alias("distinct_products")
-    )
+    """Daily transactions and exact distinct buyers and products."""
+    state = _landing_state(spark, output_dir)
+    version = state.latest()
+    counts = state.read("daily_counts", version)
+    users = state.read("daily_users", version).groupBy("date").agg(F.count("*").alias("distinct_users"))
+    products = state.read("daily_products", version).groupBy("date").agg(F.count("*").alias("distinct_products"))
     return counts.join(users, "date", "left").join(products, "date", "left").select(
         "date",
         F.col("transactions").cast("long"),
@@ -102,42 +115,43 @@ def ingested_daily_activity(spark: SparkSession, output_dir: str) -> DataFrame:
     )
 
 
+def _activity_state(spark: SparkSession, root: str) -> StreamState:
+    totals = [F.sum(c).alias(c) for c in ("transactions", "quantity", "spend")]
+    return StreamState(spark, root, {
+        "user_sums": Part("user_id string, transactions bigint, quantity bigint, spend decimal(38,6)", lambda t: t.groupBy("user_id").agg(*totals)),
+        "user_pairs": Part("user_id string, product_id string", lambda t: t.distinct()),
+    })
+
+
 def start_user_activity(
     purchase_stream: DataFrame, output_dir: str, checkpoint_dir: str, available_now: bool = True,
 ) -> StreamingQuery:
-    """Per arriving batch of raw purchase rows, write per-user partial
-    totals and the batch's distinct (user, product) pairs."""
-    root = output_dir.rstrip("/")
+    """Add each arriving batch of raw purchase rows to the users' totals and
+    their distinct products."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = batch.filter(F.col("user_id").isNotNull())
-        price = F.when(present_price("price"), F.col("price").cast("decimal(20,2)"))
+        price = F.when(present_price("price"), F.col("price").cast("decimal(38,6)"))
         sums = rows.groupBy("user_id").agg(
             F.count(F.lit(1)).alias("transactions"),
             F.sum("quantity").alias("quantity"),
             F.sum(price).alias("spend"),
         )
         pairs = rows.filter(F.col("product_id").isNotNull()).select("user_id", "product_id").distinct()
-        _write_batch(sums, root, "user_sums", batch_id)
-        _write_batch(pairs, root, "user_pairs", batch_id)
+        _activity_state(batch.sparkSession, output_dir).process(batch_id, lambda version: {"user_sums": sums, "user_pairs": pairs})
 
-    writer = purchase_stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_dir)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    return _start(purchase_stream, process, checkpoint_dir, available_now)
 
 
 def streamed_user_activity(spark: SparkSession, output_dir: str) -> DataFrame:
-    root = output_dir.rstrip("/")
-    sums = _read_parts(spark, root, "user_sums", "user_id string, transactions bigint, quantity bigint, "
-                                                  "spend decimal(30,2)")
-    totals = sums.groupBy("user_id").agg(
+    state = _activity_state(spark, output_dir)
+    version = state.latest()
+    totals = state.read("user_sums", version).groupBy("user_id").agg(
         F.sum("transactions").alias("transactions"),
         F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("total_quantity"),
         money_sum("spend").alias("total_spend"),
     )
-    pairs = _read_parts(spark, root, "user_pairs", "user_id string, product_id string").groupBy("user_id").agg(
-        F.count_distinct("product_id").alias("unique_products")
-    )
+    pairs = state.read("user_pairs", version).groupBy("user_id").agg(F.count("*").alias("unique_products"))
     return totals.join(pairs, "user_id", "left").select(
         "user_id",
         F.col("transactions").cast("long"),
