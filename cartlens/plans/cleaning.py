@@ -51,7 +51,8 @@ def filter_positive_price(spark: SparkSession, base_dir: str) -> DataFrame:
 def _positioned(spark: SparkSession, base_dir: str, order: list, output: str | None, name: str) -> DataFrame:
     ranked = with_position(clean_log(spark, base_dir), order)
     path = output or fresh_path(spark, name)
-    return write_sorted(ranked.select("position", *PURCHASE_COLUMNS), ["position"], path)
+    ranked.select("position", *PURCHASE_COLUMNS).write.mode("overwrite").parquet(path)  # Already in order.
+    return spark.read.parquet(path)
 
 
 def sort_by_time(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:

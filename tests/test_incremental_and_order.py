@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import glob
 import os
+import random
 import tempfile
 
+import numpy as np
 import pytest
 
 from cartlens.operators import incremental as INC
+from cartlens.operators import ordering
 from cartlens.plans import cleaning, landing
 from tests.conftest import assert_same_rows, data_dir, duck
 
@@ -53,3 +56,16 @@ def test_csv_has_header_and_microseconds(spark):
         assert fh.readline().rstrip("\n") == "user_id,product_id,timestamp,quantity,price"
         line = fh.readline()
     assert line.split(",")[2].count(".") == 1 and len(line.split(",")[2].split(".")[1]) == 6
+
+
+def test_quantiles_of_long_series(spark):
+    pick = random.Random(1)
+    # Made-up series: skewed, mostly ties, short and empty.
+    series = {"skewed": [pick.lognormvariate(0, 3) for _ in range(30_000)], "tied": [float(pick.choice([1, 1, 1, 1, 5])) for _ in range(20_001)],
+              "short": [3.0, 1.0, 2.0, 10.0], "one": [4.0], "none": [None]}
+    rows = spark.createDataFrame([(k, v) for k, values in series.items() for v in values], "k string, v double").repartition(7)
+    got = ordering.exact_quantiles_by(rows, "k", "v", [0.0, 0.25, 0.5, 0.75, 1.0])
+    assert "none" not in got
+    for name, values in series.items():
+        if name in got:
+            assert got[name] == (len(values), pytest.approx(list(np.quantile(values, [0, 0.25, 0.5, 0.75, 1]))))
