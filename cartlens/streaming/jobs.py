@@ -12,14 +12,18 @@ which gives exact distinct counts without unbounded sets in streaming state.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cartlens.functions.expressions import money_sum, present_price
+from cartlens.functions.expressions import money_sum, present_price, total_value
+from cartlens.operators.features import TRAILING_DAYS, pair_feature_table, user_feature_table
 from cartlens.operators.landing import KEPT_COLUMNS, clean_files, completeness, lines_of, quarantined_lines
+from cartlens.operators.splitting import ts_literal
+from cartlens.schema import PAIR_FEATURE_COLUMNS, USER_FEATURE_COLUMNS
 from cartlens.streaming.state import Part, StreamState
 
 KEPT_SCHEMA = ("file_name string, line_no bigint, user_id string, product_id string, timestamp timestamp_ntz, "
@@ -42,14 +46,18 @@ def _start(stream: DataFrame, process, checkpoint_dir: str, available_now: bool)
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")).start()
 
 
-def _ingest(files: DataFrame, lines: DataFrame) -> dict[str, DataFrame]:
-    """All parts of the landing state for a set of files with their lines as they are now. A file
-    with fewer bytes than announced waits; every other one is cleaned or rejected."""
+def _hold_back(files: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Files with fewer bytes than announced, which wait; all other files; and the lines of those."""
     lines = lines_of(files, lines).select("file_name", "line_no", "text")
     waiting = completeness(files, lines).where("status = 'waiting'").select("file_name")
     waiting = files.join(waiting, "file_name", "left_semi").persist()
-    ready = files.join(waiting, "file_name", "left_anti")
-    lines = lines.join(waiting, "file_name", "left_anti")
+    return waiting, files.join(waiting, "file_name", "left_anti"), lines.join(waiting, "file_name", "left_anti")
+
+
+def _ingest(files: DataFrame, lines: DataFrame) -> dict[str, DataFrame]:
+    """All parts of the landing state for a set of files with their lines as they are now. A file
+    with fewer bytes than announced waits; every other one is cleaned or rejected."""
+    waiting, ready, lines = _hold_back(files, lines)
     kept, verdicts = clean_files(ready, lines)
     day = F.to_date("timestamp").alias("date")
     return {
@@ -72,23 +80,33 @@ def start_landing_ingest(
     looks for its lines again; ``ingest_waiting_files`` does so between batches. ``read_lines`` is called each time,
     as a table read once would not show lines delivered later."""
 
+    return _start_files(file_stream, read_lines, lambda spark: _landing_state(spark, output_dir), _ingest, checkpoint_dir, available_now)
+
+
+def _start_files(file_stream: DataFrame, read_lines: Callable[[], DataFrame], state_of: Callable[[SparkSession], StreamState],
+                 ingest: Callable[[DataFrame, DataFrame], dict[str, DataFrame]], checkpoint_dir: str, available_now: bool) -> StreamingQuery:
+    """Runs ``ingest`` on each batch of files together with those that wait."""
+
     def process(batch: DataFrame, batch_id: int) -> None:
-        state = _landing_state(batch.sparkSession, output_dir)
+        state = state_of(batch.sparkSession)
         size = F.col("size_bytes") if "size_bytes" in batch.columns else F.lit(None).cast("bigint")
         new = batch.select("file_name", "received_at", size.alias("size_bytes")).dropDuplicates(["file_name"])
-        state.process(batch_id, lambda version: _ingest(
+        state.process(batch_id, lambda version: ingest(
             new.unionByName(state.read("waiting", state.latest(before=version))).dropDuplicates(["file_name"]), read_lines()))
 
     return _start(file_stream, process, checkpoint_dir, available_now)
 
 
-def ingest_waiting_files(spark: SparkSession, read_lines: Callable[[], DataFrame], output_dir: str) -> None:
-    """Loads waiting files whose lines have arrived since the last batch. Not to be run while the stream is running."""
-    state = _landing_state(spark, output_dir)
+def _retry_waiting(state: StreamState, ingest: Callable[[DataFrame, DataFrame], dict[str, DataFrame]], read_lines: Callable[[], DataFrame]) -> None:
     latest = state.latest()
     if latest is not None and not (waiting := state.read("waiting")).isEmpty():
         # Sorts after the latest batch and before the next one.
-        state.commit(latest + "w", _ingest(waiting, read_lines()))
+        state.commit(latest + "w", ingest(waiting, read_lines()))
+
+
+def ingest_waiting_files(spark: SparkSession, read_lines: Callable[[], DataFrame], output_dir: str) -> None:
+    """Loads waiting files whose lines have arrived since the last batch. Not to be run while the stream is running."""
+    _retry_waiting(_landing_state(spark, output_dir), _ingest, read_lines)
 
 
 def waiting_files(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -115,6 +133,69 @@ def ingested_daily_activity(spark: SparkSession, output_dir: str) -> DataFrame:
     )
 
 
+def _merge_pairs(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("user_id", "product_id").agg(
+        *[F.sum(c).alias(c) for c in ("n", "spend", "qty")], F.min("first_ts").alias("first_ts"), F.max("latest").alias("latest"))
+
+
+def _merge_recent(rows: DataFrame) -> DataFrame:
+    """Rows that can still count in a trailing window: windows end at the latest purchase, which only moves on."""
+    latest = rows.agg(F.max("timestamp")).first()[0]
+    recent = rows if latest is None else rows.where(F.col("timestamp") >= ts_literal(latest - dt.timedelta(days=max(TRAILING_DAYS))))
+    return recent.groupBy("user_id", "product_id", "timestamp").agg(F.sum("n").alias("n"), F.sum("spend").alias("spend"))
+
+
+def _scoring_state(spark: SparkSession, root: str) -> StreamState:
+    return StreamState(spark, root, {
+        "pairs": Part("user_id string, product_id string, n bigint, spend double, qty bigint, first_ts timestamp_ntz, "
+                      "latest struct<timestamp: timestamp_ntz, quantity: bigint>", _merge_pairs),
+        "recent": Part("user_id string, product_id string, timestamp timestamp_ntz, n bigint, spend double", _merge_recent),
+        "waiting": Part("file_name string, received_at timestamp_ntz, size_bytes bigint", replaced=True),
+    })
+
+
+def _add_to_features(files: DataFrame, lines: DataFrame) -> dict[str, DataFrame]:
+    waiting, ready, lines = _hold_back(files, lines)
+    kept, _ = clean_files(ready, lines)
+    count, spend = F.count("*").alias("n"), F.sum(total_value()).alias("spend")
+    return {
+        "pairs": kept.groupBy("user_id", "product_id").agg(
+            count, spend, F.sum("quantity").alias("qty"), F.min("timestamp").alias("first_ts"), F.max(F.struct("timestamp", "quantity")).alias("latest")),
+        "recent": kept.groupBy("user_id", "product_id", "timestamp").agg(count, spend),
+        "waiting": waiting,
+    }
+
+
+def start_scoring_features(
+    file_stream: DataFrame, read_lines: Callable[[], DataFrame], output_dir: str, checkpoint_dir: str, available_now: bool = True,
+) -> StreamingQuery:
+    """Keep the features that models score by up to date while files arrive. Takes the same files and lines as
+    ``start_landing_ingest``, keeps the same rows and lets incomplete files wait in the same way."""
+    return _start_files(file_stream, read_lines, lambda spark: _scoring_state(spark, output_dir), _add_to_features, checkpoint_dir, available_now)
+
+
+def add_waiting_files_to_features(spark: SparkSession, read_lines: Callable[[], DataFrame], output_dir: str) -> None:
+    """Like ``ingest_waiting_files``, for the features."""
+    _retry_waiting(_scoring_state(spark, output_dir), _add_to_features, read_lines)
+
+
+def live_features(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The user and pair features of every known pair after the latest complete batch, as a model scores them.
+
+    Recency and trailing windows count from the latest purchase received so far. Totals don't depend on the order in
+    which files arrive, but for rounding in the last digits of sums."""
+    state = _scoring_state(spark, output_dir)
+    version = state.latest()
+    pairs, recent = state.read("pairs", version), state.read("recent", version)
+    anchor = recent.agg(F.max("timestamp")).first()[0] or dt.datetime(1970, 1, 1)
+    inside = {h: F.col("timestamp") >= ts_literal(anchor - dt.timedelta(days=h)) for h in TRAILING_DAYS}
+    windows = recent.groupBy("user_id", "product_id").agg(
+        *[F.sum(F.when(since, F.col(c)).otherwise(0)).alias(f"{c}_{h}d") for h, since in inside.items() for c in ("n", "spend")])
+    known = pairs.join(windows, ["user_id", "product_id"], "left").fillna(0, [f"{c}_{h}d" for h in TRAILING_DAYS for c in ("n", "spend")])
+    users = user_feature_table(known, anchor).drop("last_train_ts")
+    return pair_feature_table(known, anchor).join(users, "user_id").select("user_id", "product_id", *USER_FEATURE_COLUMNS, *PAIR_FEATURE_COLUMNS)
+
+
 def _activity_state(spark: SparkSession, root: str) -> StreamState:
     totals = [F.sum(c).alias(c) for c in ("transactions", "quantity", "spend")]
     return StreamState(spark, root, {
