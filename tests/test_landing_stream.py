@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
-from cartlens.schema import EXPECTED_HEADER
+from cartlens.operators.models import known_pairs
+from cartlens.schema import EXPECTED_HEADER, PURCHASE_SCHEMA
 from cartlens.streaming import jobs
 from cartlens.streaming.state import Part, StreamState
 
@@ -83,3 +85,21 @@ def test_versions_of_a_state(spark, tmp_path):
     # A batch that stopped before its version was complete is not seen.
     numbers(99)["total"].write.parquet(f"{tmp_path}/total/{10:012d}")
     assert {r.k: r.n for r in state.read("total").collect()}["a"] == 10
+
+
+def test_live_features_equal_those_of_the_whole_log(spark, tmp_path):
+    files, lines, output, checkpoint = (str(tmp_path / name) for name in ("files", "lines", "output", "checkpoint"))
+    # Made-up purchases of ten files, one a batch; the latest come first, so some are late and old batches are merged.
+    start = dt.datetime(2024, 9, 1)
+    rows = [(f"u{i % 3}", f"p{i % 4}", start - dt.timedelta(days=7 * i // 2), i % 5 + 1, 1.25 * (i % 7 + 1)) for i in range(40)]
+    texts = [(f"f{i // 4}", i % 4 + 2, ",".join(map(str, r))) for i, r in enumerate(rows)] + [(f"f{k}", 1, EXPECTED_HEADER) for k in range(10)]
+    spark.createDataFrame(texts, "file_name string, line_no bigint, text string").write.parquet(lines)
+    for k in range(10):
+        spark.createDataFrame([(f"f{k}", start)], "file_name string, received_at timestamp_ntz").coalesce(1).write.mode("append").parquet(files)
+    stream = spark.readStream.schema("file_name string, received_at timestamp_ntz").option("maxFilesPerTrigger", 1).parquet(files)
+    jobs.start_scoring_features(stream, lambda: spark.read.parquet(lines), output, checkpoint).awaitTermination()
+    got = jobs.live_features(spark, output)
+    want = known_pairs(spark.createDataFrame(rows, PURCHASE_SCHEMA), start).select(got.columns)
+    order = lambda table: [tuple(r) for r in table.orderBy("user_id", "product_id").collect()]
+    for a, b in zip(order(got), order(want), strict=True):
+        assert a == pytest.approx(b)
