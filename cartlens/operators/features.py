@@ -243,13 +243,13 @@ class FeatureBuilder:
 def product_features(train: DataFrame) -> DataFrame:
     """Per product of the training rows: volume, buyers, revenue, latest
     price (highest among rows tied on the latest timestamp) and ranks."""
-    per_product = train.groupBy("product_id").agg(
+    per_product = freeze(train.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("transactions"),
         F.count_distinct("user_id").alias("unique_users"),
         F.sum("quantity").cast("long").alias("total_quantity"),
         F.sum(total_value()).alias("revenue"),
         F.max(F.struct("timestamp", "price"))["price"].alias("last_price"),
-    )
+    ))
     ranked = with_dense_free_rank(per_product, "transactions", "sales_rank")
     ranked = with_dense_free_rank(ranked, "last_price", "price_rank")
     return ranked.select(

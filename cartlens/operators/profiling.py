@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from cartlens.functions.expressions import epoch_days, micros_between, money_sum, present_price, timestamp_text
 from cartlens.operators.ordering import exact_quantiles_by, values_at, with_weighted_ranges
 from cartlens.schema import PURCHASE_COLUMNS
+from cartlens.storage import freeze
 
 
 
@@ -416,7 +417,7 @@ def latest_days(raw: DataFrame, k: int = 5) -> DataFrame:
 
 
 def _concentration(raw: DataFrame, key: str, entity: str) -> DataFrame:
-    counts = raw.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    counts = freeze(raw.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n")))
     head = counts.orderBy(F.desc("n"), F.asc(key)).limit(1).first()
     spark = _spark(raw)
     schema = ("entity string, entities bigint, rows bigint, top_entity string, top_share double, "
