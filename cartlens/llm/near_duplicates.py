@@ -16,8 +16,9 @@ similarity of 0.75 or more; a group is everything reachable over links.
    still unplaced are taken up, then those linked with them. Every document is
    compared only with the unplaced ones, and one row per document comes out.
 
-A large band key or cluster is dealt to tasks as pairs of blocks, so that any
-two members meet in one task and no task holds an unbounded group. At
+A large band key or cluster is dealt to tasks in blocks bounded by members and
+by shingles. One block meets all others first; only members that this leaves
+outside the main component meet everyone. No task holds an unbounded group. At
 similarity 0.75 two documents share no band key once in 190,000 cases, and their
 signatures differ too much once in 480,000: together one link in 137,000 is lost.
 """
@@ -33,7 +34,7 @@ from pyspark.sql import functions as F
 
 from cartlens.llm.arrays import LOWER, mix, shingles, slabs, words
 from cartlens.llm.components import connected_components
-from cartlens.llm.grouping import in_blocks, whole_groups
+from cartlens.llm.grouping import ties_within, whole_groups
 from cartlens.sources.tables import read_table
 from cartlens.storage import keep
 
@@ -41,8 +42,10 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.75
 MINIMA = 128
 BAND = 4
-#: Members of a band key or cluster that one task compares at a time.
+#: Members of a band key or cluster in one block; a task compares two blocks at a time.
 BLOCK = 1000
+#: A set with more shingles than this counts as several members of its block.
+MEMBER_SHINGLES = 4000
 
 _FACTORS = np.random.default_rng(75).integers(1, 1 << 63, MINIMA, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _ERROR = (SIMILARITY * (1 - SIMILARITY) / MINIMA) ** 0.5
@@ -184,17 +187,24 @@ def grouped_texts(docs: DataFrame) -> DataFrame:
     rows = keep(docs.select("doc_id", "text", F.md5("text").alias("text_digest")).mapInArrow(_signatures, docs.select("doc_id").schema.simpleString()[7:-1]
                 + ", text_digest string, n_shingles bigint, set_id binary, bands array<bigint>, signature binary"), "signatures")
     classes = rows.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
-    members = rows.where("n_shingles > 0").select("set_id", F.explode("bands").alias("band")).distinct()
-    shared = in_blocks(members, "band", "set_id", BLOCK)
+    members = rows.where("n_shingles > 0").select("set_id", F.explode("bands").alias("band")).distinct().withColumn("weight", F.lit(1))
     facts = rows.where("n_shingles > 0").groupBy("set_id").agg(F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature"))
-    candidates = (shared.join(facts, "set_id").repartition("band", "block").sortWithinPartitions("band", "block")
-                  .select("band", "block", "set_id", "n_shingles", "signature").mapInArrow(_candidates, "a binary, b binary"))
-    clusters = keep(connected_components(candidates).withColumnsRenamed({"node": "set_id", "component": "cluster"}), "clusters")
-    wanted = clusters.join(classes, "set_id").select(F.col("first_id").alias("wanted_id")).distinct()
-    sets = (docs.select("doc_id", "text").join(wanted, F.col("doc_id").eqNullSafe(F.col("wanted_id")), "left_semi")
-            .select("text").mapInArrow(_sets, "set_id binary, shingles binary").dropDuplicates(["set_id"]))
-    links = (in_blocks(clusters, "cluster", "set_id", BLOCK).join(sets, "set_id").repartition("cluster", "block").sortWithinPartitions("cluster", "block")
-             .select("cluster", "block", "set_id", "shingles").mapInArrow(_links, "a binary, b binary"))
+
+    def similar_signatures(dealt: DataFrame) -> DataFrame:
+        return (dealt.join(facts, "set_id").repartition("band", "block").sortWithinPartitions("band", "block")
+                .select("band", "block", "set_id", "n_shingles", "signature").mapInArrow(_candidates, "a binary, b binary"))
+
+    def similar_sets(dealt: DataFrame) -> DataFrame:
+        wanted = dealt.join(classes, "set_id").select(F.col("first_id").alias("wanted_id")).distinct()
+        sets = (docs.select("doc_id", "text").join(wanted, F.col("doc_id").eqNullSafe(F.col("wanted_id")), "left_semi")
+                .select("text").mapInArrow(_sets, "set_id binary, shingles binary").dropDuplicates(["set_id"]))
+        return (dealt.join(sets, "set_id").repartition("cluster", "block").sortWithinPartitions("cluster", "block")
+                .select("cluster", "block", "set_id", "shingles").mapInArrow(_links, "a binary, b binary"))
+
+    candidates = ties_within(members, "band", "set_id", BLOCK, similar_signatures)
+    clusters = connected_components(candidates).withColumnsRenamed({"node": "set_id", "component": "cluster"})
+    weighed = clusters.join(facts.select("set_id", F.ceil(F.col("n_shingles") / MEMBER_SHINGLES).alias("weight")), "set_id")
+    links = ties_within(weighed, "cluster", "set_id", BLOCK, similar_sets)
     groups = connected_components(links).withColumnsRenamed({"node": "set_id", "component": "group_id"})
     smallest = groups.join(classes, "set_id").groupBy("group_id").agg(F.min("first_id").alias("smallest"))
     named = (classes.join(groups.join(smallest, "group_id"), "set_id", "left")

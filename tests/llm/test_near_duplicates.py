@@ -9,6 +9,8 @@ import re
 from pyspark.sql import functions as F
 
 from cartlens.llm import near_duplicates
+from cartlens.llm.components import connected_components
+from cartlens.llm.grouping import ties_within
 
 
 def shingle_set(text):
@@ -83,3 +85,19 @@ def test_few_links_at_the_threshold_are_lost():
     by_signature = sum(math.comb(n, k) * equal**k * (1 - equal) ** (n - k) for k in range(near_duplicates._LEAST_EQUAL))
     by_bands = (1 - near_duplicates.SIMILARITY**near_duplicates.BAND) ** (n // near_duplicates.BAND)
     assert by_signature + by_bands < 1 / 137_000
+
+
+def test_main_component_of_a_large_group_is_not_compared_again(spark):
+    """Two groups, in each of which one member in ten belongs to a component of its own."""
+    members = spark.range(400).selectExpr("id % 2 AS `key`", "id AS member", "1 AS weight")
+    seen = []
+
+    def compare(dealt):
+        seen.append(dealt.count())
+        same = dealt.withColumn("apart", F.expr("member % 20 = member % 2"))
+        return same.join(same.groupBy("key", "block", "apart").agg(F.min("member").alias("b")), ["key", "block", "apart"]).selectExpr("member AS a", "b")
+
+    groups = connected_components(ties_within(members, "key", "member", 20, compare)).collect()
+    want = {m: min(n for n in range(400) if n % 2 == m % 2 and (n % 20 == n % 2) == (m % 20 == m % 2)) for m in range(400)}
+    assert {r.node: r.component for r in groups} == want
+    assert sum(seen) < 400 * 10 / 2
