@@ -2,20 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.functions.expressions import micros_between
 from cartlens.operators.ordering import with_position, with_weighted_ranges
 from cartlens.schema import MICROS_PER_DAY
-from cartlens.storage import freeze
+from cartlens.storage import freeze, keep
 
 #: Items of a group that are paired in one task; a wider group is cut into blocks of about this many.
 WIDTH = 256
 #: Products that count as similar to another one.
 NEIGHBOURS = 100
+#: Blocks into which products are dealt to count their common buyers, at least; and counts that a block holds, at most.
+BLOCKS, CELLS = 16, 16_000_000
+#: Up to this many products, the table of similar ones is sent to all tasks; in a larger catalogue its rows are joined by shuffles.
+SENT_WHOLE = 100_000
 
 
 def pair_counts(members: DataFrame, group: list[str], item: str, width: int = WIDTH) -> DataFrame:
@@ -80,6 +88,71 @@ def repurchase_intervals(clean: DataFrame) -> DataFrame:
         *map(quartile, place), days(F.col("most")).alias("max_days"))
 
 
+def _closest(batches: Iterator[pa.RecordBatch], products: int, blocks: int, neighbours: int) -> Iterator[pa.RecordBatch]:
+    """Per product of a block, the products with most common buyers and their shares of its buyers in millionths.
+
+    A batch has lists of products bought by one user, each with a block in which the list has a product. The counts of
+    a block fill one table of about ``CELLS`` cells, whatever the number of users."""
+    tables: dict[int, np.ndarray] = {}
+    for batch in batches:
+        ends, items = batch["items"].offsets.to_numpy(), batch["items"].values.to_numpy()
+        for i, block in enumerate(batch["block"].to_pylist()):
+            if block not in tables:
+                tables[block] = np.zeros((-(-products // blocks), products), np.int32)
+            counts = tables[block]
+            mine = items[ends[i]:ends[i + 1]]
+            counts[(mine[mine % blocks == block] // blocks)[:, None], mine] += 1
+    for block in sorted(tables):
+        counts, found = tables.pop(block), []
+        for row, own in enumerate(range(block, products, blocks)):
+            buyers, counts[row, own] = int(counts[row, own]), 0
+            both = counts[row]
+            near = np.flatnonzero(both)
+            if len(near) > neighbours:
+                # The least count that still has a place; all with more, and the first of those with as many.
+                least = np.partition(both[near], -neighbours)[-neighbours]
+                more = near[both[near] > least]
+                near = np.concatenate([more, near[both[near] == least][:neighbours - len(more)]])
+            if len(near):
+                found.append((own, near, np.floor(both[near].astype(np.int64) * 1_000_000 / buyers).astype(np.int64)))
+        yield pa.RecordBatch.from_arrays([pa.array([f[0] for f in found], pa.int32()), pa.array([f[1] for f in found], pa.list_(pa.int32())),
+                                          pa.array([f[2] for f in found], pa.list_(pa.int32()))], ["own", "near", "share"])
+
+
+def _best(batches: Iterator[pa.RecordBatch], products: int, n: int) -> Iterator[pa.RecordBatch]:
+    """The ``n`` products with the highest sum of shares per user, without the user's own. Rows come ordered by user."""
+    scores, user, own, near = np.zeros(products, np.int64), None, [], []
+
+    def ranked() -> np.ndarray:
+        new = np.setdiff1d(np.concatenate(near), np.concatenate(own))
+        best = new[np.argsort(-scores[new], kind="stable")[:n]]
+        for items in near:
+            scores[items] = 0
+        return best
+
+    def table(lists: list[tuple[str, np.ndarray]]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([
+            pa.array([u for u, best in lists for _ in best], pa.string()), pa.array([r for _, best in lists for r in range(1, len(best) + 1)], pa.int32()),
+            pa.array([p for _, best in lists for p in best], pa.int32())], ["user_id", "rank", "number"])
+
+    for batch in batches:
+        done, start = [], 0
+        ends, items, shares = batch["near"].offsets.to_numpy(), batch["near"].values.to_numpy(), batch["share"].values.to_numpy()
+        mine, runs = batch["own"].to_numpy(), pc.run_end_encode(batch["user_id"])
+        for name, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
+            if own and name != user:
+                done.append((user, ranked()))
+                own, near = [], []
+            user, part = name, slice(ends[start], ends[end])
+            np.add.at(scores, items[part], shares[part])
+            own.append(mine[start:end].copy())
+            near.append(np.unique(items[part]))
+            start = end
+        yield table(done)
+    if own:
+        yield table([(user, ranked())])
+
+
 def recommend_new(bought: DataFrame, users: DataFrame, n: int = 5, neighbours: int = NEIGHBOURS) -> DataFrame:
     """(user_id, rank, product_id): up to ``n`` products that each user has not bought.
 
@@ -87,19 +160,27 @@ def recommend_new(bought: DataFrame, users: DataFrame, n: int = 5, neighbours: i
     another by the share of that one's buyers who bought it too, and a user's candidates are ranked by the sum over
     the products that the user bought. Shares are whole millionths, so sums don't depend on the order of rows. Places
     that similar products leave free, and the lists of users without purchases, go to the products with most buyers.
-    Ties go to the smaller product_id."""
+    Ties go to the smaller product_id.
+
+    Common buyers are counted in blocks of products. Each block gets the lists of the users who bought one of its
+    products, so pairs of products are never rows of a table."""
     bought = freeze(bought)
-    buyers = freeze(with_position(bought.groupBy("product_id").agg(F.count("*").alias("buyers")), [F.desc("buyers"), F.asc("product_id")], "place"))
-    pairs = freeze(pair_counts(bought, ["user_id"], "product_id"))
-    both_ways = pairs.toDF("own", "product_id", "both").unionByName(pairs.toDF("product_id", "own", "both"))
-    share = F.floor(F.col("both") * 1_000_000 / F.col("buyers")).cast("bigint").alias("share")
-    closest = Window.partitionBy("own").orderBy(F.desc("both"), F.asc("product_id"))
-    similar = (both_ways.withColumn("_r", F.row_number().over(closest)).where(F.col("_r") <= neighbours)
-               .join(buyers.select(F.col("product_id").alias("own"), "buyers"), "own").select("own", "product_id", share))
-    scores = (bought.withColumnRenamed("product_id", "own").join(similar, "own").groupBy("user_id", "product_id").agg(F.sum("share").alias("score"))
-              .join(bought, ["user_id", "product_id"], "left_anti"))
-    best = Window.partitionBy("user_id").orderBy(F.desc("score"), F.asc("product_id"))
-    liked = freeze(scores.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n).select("user_id", "rank", "product_id"))
+    buyers = with_position(bought.groupBy("product_id").agg(F.count("*").alias("buyers")), [F.desc("buyers"), F.asc("product_id")], "place")
+    buyers = freeze(with_position(buyers, [F.asc("product_id")], "number").withColumn("number", (F.col("number") - 1).cast("int")))
+    products = buyers.count()
+    blocks = max(BLOCKS, -(-products * products // CELLS))
+    numbers = buyers.select("product_id", "number")
+    # Kept in the order of users, in which the rows are scored.
+    owned = freeze(bought.join(numbers, "product_id").select("user_id", F.col("number").alias("own")).repartition("user_id").sortWithinPartitions("user_id"))
+    lists = owned.groupBy("user_id").agg(F.collect_list("own").alias("items"))
+    dealt = lists.select("items", F.explode(F.array_distinct(F.transform("items", lambda i: i % blocks))).alias("block")).repartition(4 * blocks, "block")
+    similar = keep(dealt.mapInArrow(lambda b: _closest(b, products, blocks, neighbours), "own int, near array<int>, share array<int>"), "similar-products")
+    if products <= SENT_WHOLE:
+        rows = owned.join(F.broadcast(similar), "own")
+    else:
+        rows = owned.join(similar, "own").repartition("user_id").sortWithinPartitions("user_id")
+    best = rows.select("user_id", "own", "near", "share").mapInArrow(lambda b: _best(b, products, n), "user_id string, rank int, number int")
+    liked = freeze(best.join(numbers, "number").select("user_id", "rank", "product_id"))
 
     # Among the first n + k popular products at least n are new to a user who knows k.
     known = reduce(lambda a, b: a.unionByName(b), [users.select("user_id", F.lit(0).alias("own")), bought.select("user_id", F.lit(1).alias("own")),

@@ -45,6 +45,29 @@ def test_recommendations_by_hand(spark):
     assert all(len(got[f"o{i}"]) == 3 for i in range(6))
 
 
+@pytest.mark.parametrize("limits", [{}, {"CELLS": 200}, {"SENT_WHOLE": 0}])
+def test_recommendations_equal_the_sums_of_shares(spark, monkeypatch, limits):
+    """Whatever the blocks of products, and with a user who bought nearly everything."""
+    for name, value in limits.items():
+        monkeypatch.setattr(B, name, value)
+    pick = random.Random(5)
+    products = [f"p{i:02}" for i in range(60)]
+    own = {f"u{i}": set(pick.sample(products, pick.choice([1, 2, 5, 12]))) for i in range(80)} | {"all": set(products[:55])}
+    buyers, both = Counter(p for mine in own.values() for p in mine), Counter(pair for mine in own.values() for pair in itertools.permutations(mine, 2))
+    near = {a: sorted((b for b in buyers if both[a, b]), key=lambda b: (-both[a, b], b))[:8] for a in buyers}
+    want = {}
+    for user, mine in own.items():
+        scores = Counter()
+        for a in mine:
+            scores.update({b: both[a, b] * 1_000_000 // buyers[a] for b in near[a]})
+        liked = sorted(set(scores) - mine, key=lambda p: (-scores[p], p))[:3]
+        rest = sorted(set(buyers) - mine - set(liked), key=lambda p: (-buyers[p], p))
+        want |= {(user, rank): p for rank, p in enumerate([*liked, *rest][:3], 1)}
+    bought = spark.createDataFrame([(user, p) for user, mine in own.items() for p in mine], "user_id string, product_id string")
+    got = B.recommend_new(bought, bought.select("user_id").distinct(), 3, neighbours=8).collect()
+    assert {(r.user_id, r["rank"]): r.product_id for r in got} == want and len(got) == len(want)
+
+
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
 def test_recommendation_laws(spark, folder):
     base = data_dir(folder)
