@@ -77,3 +77,10 @@ def test_nothing_to_train_on(spark, tmp_path):
         features.store_features(spark.createDataFrame([], PURCHASE_SCHEMA), str(tmp_path))
     with pytest.raises(ValueError):
         FeatureBuilder().fit(spark.createDataFrame([], PURCHASE_SCHEMA))
+
+
+def test_fitted_state_is_written_once_as_columns(spark):
+    rows = [("u1", "p1", dt.datetime(2025, 1, day), 1, 2.5) for day in (1, 2, 3)]
+    model = FeatureBuilder().fit(spark.createDataFrame(rows, PURCHASE_SCHEMA))
+    pairs, users = set(model.pairs.inputFiles()), set(model.users.inputFiles())
+    assert pairs and users and not pairs & users and all(f.endswith(".parquet") for f in pairs | users)
