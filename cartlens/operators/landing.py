@@ -148,12 +148,17 @@ def clean_files(files: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFram
     return kept_rows(parsed, verdicts), verdicts
 
 
+def arrived_bytes() -> Column:
+    """The size of a file's lines: UTF-8 bytes, and one more for each line's end."""
+    return F.sum(F.octet_length("text") + F.lit(1).cast("bigint"))
+
+
 def completeness(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per file in either table, how much of it has arrived: announced and arrived bytes (UTF-8, one more for each
-    line's end), lines, gaps in the line numbers, and a status. A ``waiting`` file lacks bytes, a ``complete`` one has
-    exactly those announced and no gap, an ``unannounced`` one has lines only, and any other is ``damaged``."""
+    """Per file in either table, how much of it has arrived: announced and arrived bytes, lines, gaps in the line
+    numbers, and a status. A ``waiting`` file lacks bytes, a ``complete`` one has exactly those announced and no gap, an
+    ``unannounced`` one has lines only, and any other is ``damaged``."""
     arrived = lines.groupBy("file_name").agg(
-        F.count("*").alias("arrived_lines"), F.sum(F.octet_length("text") + F.lit(1).cast("bigint")).alias("arrived_bytes"),
+        F.count("*").alias("arrived_lines"), arrived_bytes().alias("arrived_bytes"),
         (F.greatest(F.max("line_no"), F.lit(0)) - F.count_distinct(F.when(F.col("line_no") > 0, F.col("line_no")))).alias("missing_lines"))
     announced = files.groupBy("file_name").agg(F.max("size_bytes").alias("size_bytes"))
     counts = ["arrived_lines", "arrived_bytes", "missing_lines"]

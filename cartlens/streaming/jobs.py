@@ -21,9 +21,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartlens.functions.expressions import money_sum, present_price, total_value
 from cartlens.operators.features import TRAILING_DAYS, pair_feature_table, user_feature_table
-from cartlens.operators.landing import KEPT_COLUMNS, clean_files, completeness, lines_of, quarantined_lines
+from cartlens.operators.landing import KEPT_COLUMNS, arrived_bytes, file_verdicts, kept_rows, lines_of, parse_lines, quarantined_lines
 from cartlens.operators.splitting import ts_literal
 from cartlens.schema import PAIR_FEATURE_COLUMNS, USER_FEATURE_COLUMNS
+from cartlens.storage import freeze, keep
 from cartlens.streaming.state import Part, StreamState
 
 KEPT_SCHEMA = ("file_name string, line_no bigint, user_id string, product_id string, timestamp timestamp_ntz, "
@@ -46,23 +47,30 @@ def _start(stream: DataFrame, process, checkpoint_dir: str, available_now: bool)
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")).start()
 
 
-def _hold_back(files: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Files with fewer bytes than announced, which wait; all other files; and the lines of those."""
-    lines = lines_of(files, lines).select("file_name", "line_no", "text")
-    waiting = completeness(files, lines).where("status = 'waiting'").select("file_name")
-    waiting = files.join(waiting, "file_name", "left_semi").persist()
-    return waiting, files.join(waiting, "file_name", "left_anti"), lines.join(waiting, "file_name", "left_anti")
+def _take_in(files: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Files with fewer bytes than announced, which wait; the kept rows of all other files; and the lines of rejected ones.
+
+    A batch's lines often lie together in the table, so they are dealt out before they are parsed, once for all results.
+    Written down, the few files of a batch are known to be few, and the lines are not shuffled to find theirs."""
+    files = keep(files, "batch-files")
+    lines = lines_of(files, lines).select("file_name", "line_no", "text").repartition("file_name", "line_no")
+    parsed = keep(parse_lines(lines), "parsed-lines")
+    verdicts = file_verdicts(files, parsed, arrived_bytes().alias("arrived_bytes")).join(files.select("file_name", "size_bytes"), "file_name")
+    lacking = F.coalesce(F.coalesce("arrived_bytes", F.lit(0)) < F.col("size_bytes"), F.lit(False))
+    verdicts = freeze(verdicts.select("file_name", "received_at", "size_bytes", "reason", lacking.alias("waits")))
+    ready = verdicts.where("NOT waits")
+    waiting = verdicts.where("waits").select("file_name", "received_at", "size_bytes")
+    return waiting, kept_rows(parsed, ready), quarantined_lines(parsed.select("file_name", "line_no", "text"), ready)
 
 
 def _ingest(files: DataFrame, lines: DataFrame) -> dict[str, DataFrame]:
     """All parts of the landing state for a set of files with their lines as they are now. A file
     with fewer bytes than announced waits; every other one is cleaned or rejected."""
-    waiting, ready, lines = _hold_back(files, lines)
-    kept, verdicts = clean_files(ready, lines)
+    waiting, kept, rejected = _take_in(files, lines)
     day = F.to_date("timestamp").alias("date")
     return {
         "clean": kept,
-        "quarantine": quarantined_lines(lines, verdicts),
+        "quarantine": rejected,
         "daily_counts": kept.groupBy(day).agg(F.count("*").alias("transactions")),
         "daily_users": kept.select(day, "user_id").distinct(),
         "daily_products": kept.select(day, "product_id").distinct(),
@@ -155,8 +163,7 @@ def _scoring_state(spark: SparkSession, root: str) -> StreamState:
 
 
 def _add_to_features(files: DataFrame, lines: DataFrame) -> dict[str, DataFrame]:
-    waiting, ready, lines = _hold_back(files, lines)
-    kept, _ = clean_files(ready, lines)
+    waiting, kept, _ = _take_in(files, lines)
     count, spend = F.count("*").alias("n"), F.sum(total_value()).alias("spend")
     return {
         "pairs": kept.groupBy("user_id", "product_id").agg(

@@ -70,6 +70,26 @@ def test_a_file_waits_for_its_last_line(spark, tmp_path):
     assert jobs.ingested_daily_activity(spark, output).first().transactions == 12
 
 
+@pytest.mark.parametrize("start", [jobs.start_landing_ingest, jobs.start_scoring_features])
+def test_a_batch_reads_its_lines_once(spark, tmp_path, start):
+    files, lines = str(tmp_path / "files"), str(tmp_path / "lines")
+    schema = "file_name string, received_at timestamp_ntz, size_bytes bigint"
+    spark.createDataFrame([(name, dt.datetime(2024, 1, 3), 100) for name in "ab"], schema).coalesce(1).write.parquet(files)
+    # Made-up lines: one file is accepted, the other has a wrong header.
+    texts = [(name, i + 1, text) for name, header in (("a", EXPECTED_HEADER), ("b", "no header")) for i, text in enumerate([header, *["u1,p1,2024-01-02 03:04:05,1,2.50"] * 9])]
+    spark.createDataFrame(texts, "file_name string, line_no bigint, text string").write.parquet(lines)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(text):
+        read.add(1)
+        return text
+
+    once = F.udf(counted).asNondeterministic()
+    start(spark.readStream.schema(schema).parquet(files), lambda: spark.read.parquet(lines).withColumn("text", once("text")), str(tmp_path / "output"),
+          str(tmp_path / "checkpoint")).awaitTermination()
+    assert read.value == len(texts)
+
+
 def test_versions_of_a_state(spark, tmp_path):
     total = Part("k string, n bigint", lambda t: t.groupBy("k").agg(F.sum("n").alias("n")))
     state = StreamState(spark, str(tmp_path), {"total": total, "last": Part("n bigint", replaced=True)}, merge_after=3)
