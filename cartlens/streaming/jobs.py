@@ -24,7 +24,7 @@ from cartlens.operators.features import TRAILING_DAYS, pair_feature_table, user_
 from cartlens.operators.landing import KEPT_COLUMNS, arrived_bytes, file_verdicts, kept_rows, lines_of, parse_lines, quarantined_lines
 from cartlens.operators.splitting import ts_literal
 from cartlens.schema import PAIR_FEATURE_COLUMNS, USER_FEATURE_COLUMNS
-from cartlens.storage import freeze, keep
+from cartlens.storage import keep
 from cartlens.streaming.state import Part, StreamState
 
 KEPT_SCHEMA = ("file_name string, line_no bigint, user_id string, product_id string, timestamp timestamp_ntz, "
@@ -51,13 +51,13 @@ def _take_in(files: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame,
     """Files with fewer bytes than announced, which wait; the kept rows of all other files; and the lines of rejected ones.
 
     A batch's lines often lie together in the table, so they are dealt out before they are parsed, once for all results.
-    Written down, the few files of a batch are known to be few, and the lines are not shuffled to find theirs."""
+    Written down, the files of a batch and their verdicts are known to be few, and the lines are not shuffled to meet them."""
     files = keep(files, "batch-files")
     lines = lines_of(files, lines).select("file_name", "line_no", "text").repartition("file_name", "line_no")
     parsed = keep(parse_lines(lines), "parsed-lines")
     verdicts = file_verdicts(files, parsed, arrived_bytes().alias("arrived_bytes")).join(files.select("file_name", "size_bytes"), "file_name")
     lacking = F.coalesce(F.coalesce("arrived_bytes", F.lit(0)) < F.col("size_bytes"), F.lit(False))
-    verdicts = freeze(verdicts.select("file_name", "received_at", "size_bytes", "reason", lacking.alias("waits")))
+    verdicts = keep(verdicts.select("file_name", "received_at", "size_bytes", "reason", lacking.alias("waits")), "verdicts")
     ready = verdicts.where("NOT waits")
     waiting = verdicts.where("waits").select("file_name", "received_at", "size_bytes")
     return waiting, kept_rows(parsed, ready), quarantined_lines(parsed.select("file_name", "line_no", "text"), ready)
