@@ -57,8 +57,9 @@ def typed_value(name: str, raw: Column) -> Column:
     elif name == "quantity":
         value = F.when(raw.rlike(_INTEGER_SYNTAX), raw.try_cast("bigint"))
     elif name == "price":
-        p = F.when(raw.rlike(_DECIMAL_SYNTAX), raw.try_cast("double"))
-        value = F.when(~F.isnan(p) & (F.abs(p) < F.lit(float("inf"))), p)
+        # The syntax leaves no way to write NaN; a number too large for a double becomes infinite.
+        p = raw.try_cast("double")
+        value = F.when(raw.rlike(_DECIMAL_SYNTAX) & (F.abs(p) < F.lit(float("inf"))), p)
     else:
         value = raw
     return F.when(~missing, value)

@@ -11,7 +11,7 @@ import os
 import pytest
 
 from cartlens.plans import cleaning
-from cartlens.sources.csv import read_purchase_csv
+from cartlens.sources.csv import read_purchase_csv, reread_purchase_csv
 
 HEADER = "user_id,product_id,timestamp,quantity,price"
 # Made up for the test: padded and quoted ids, missing-value tokens, NaN,
@@ -86,3 +86,14 @@ def test_header_in_another_case_is_refused(spark, tmp_path):
     path.write_text("USER_ID,Product_id,timestamp,quantity,price\nu1,p1,2024-01-02 03:04:05,1,2.5\n")
     with pytest.raises(ValueError, match="header"):
         read_purchase_csv(spark, str(path))
+
+
+def test_delivered_text_is_parsed_once(spark, tmp_path):
+    src = _write(str(tmp_path), HEADER, LINES[:2])
+    assert all(name.endswith(".parquet") for name in read_purchase_csv(spark, src).inputFiles())
+
+
+def test_value_damaged_after_writing_fails_the_read(spark, tmp_path):
+    src = _write(str(tmp_path), HEADER, [*LINES[:2], "u01,P000001,2025-03-01 09:00:00,one,5.00"])
+    with pytest.raises(Exception, match="unparseable quantity"):
+        reread_purchase_csv(spark, src).collect()
