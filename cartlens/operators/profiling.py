@@ -23,6 +23,8 @@ from cartlens.operators.ordering import exact_quantiles_by, values_at, with_weig
 from cartlens.schema import PURCHASE_COLUMNS
 from cartlens.storage import freeze
 
+#: Rows that a task compares with each other, on average, when copies are looked for in a large log.
+COMPARED_ROWS = 2_000_000
 
 
 def _missing(c: str):
@@ -60,9 +62,13 @@ def missing_values(raw: DataFrame) -> DataFrame:
 
 def _copies(raw: DataFrame) -> DataFrame:
     """One row: rows and duplicate_rows. Grouping treats NULL = NULL and
-    NaN = NaN, and pre-aggregates before the shuffle."""
+    NaN = NaN. Nearly every row is a group of its own, so the rows are dealt
+    out first, to more tasks the more there are. The price plays no part in
+    that: copies meet by the other columns, whatever the form of a NaN."""
+    tasks = max(_spark(raw).sparkContext.defaultParallelism, -(-raw.count() // COMPARED_ROWS))
     return (
-        raw.groupBy(*PURCHASE_COLUMNS)
+        raw.repartition(tasks, *[c for c in PURCHASE_COLUMNS if c != "price"])
+        .groupBy(*PURCHASE_COLUMNS)
         .agg(F.count(F.lit(1)).alias("n"))
         .agg(
             F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("rows"),
